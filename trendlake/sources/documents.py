@@ -32,7 +32,8 @@ _ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrup
 
 def _status(path: Column, body: Column) -> tuple[Column, Column, Column, Column]:
     env = F.from_json(body, _ENVELOPE_DDL, _ENVELOPE_OPTIONS)
-    trimmed = F.trim(body)
+    # JSON allows space, tab, line feed and carriage return around a value.
+    trimmed = F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
     one_object = (
         body.isNotNull()
         & trimmed.startswith("{")
