@@ -63,7 +63,7 @@ def write_table(
     name = f"`{database}`.`{table}`"
     data = df.hint("rebalance", *partition_by) if partition_by else df
     _writer(data, mode, partition_by).save(path)
-    exists = spark.catalog.tableExists(table, database)
+    exists = spark.catalog.tableExists(f"{database}.{table}")
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
