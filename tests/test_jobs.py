@@ -195,3 +195,13 @@ def test_forecast_beats_naive_on_held_out_videos(spark, small):
     naive_err = F.abs(F.col("naive") - F.col("actual")) / F.col("actual")
     m, n = e.select(F.median(err), F.median(naive_err)).first()
     assert m <= 0.2 and m < n
+
+
+@pytest.mark.parametrize("name", ["current_regional_categories", "category_history"])
+def test_snapshot_merges_equal_direct_state(spark, data_dir, name):
+    from collections import Counter
+
+    folder = f"{data_dir}/odd"
+    merged = Counter(tuple(r) for r in getattr(merges, name)(spark, folder).collect())
+    direct = Counter(tuple(r) for r in getattr(reports, name)(spark, folder).collect())
+    assert merged == direct

@@ -11,12 +11,14 @@ load twice leaves the same state.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.lake import Lake, work_root
+from trendlake.operators.categories import current_categories, merge_history, merge_snapshot
 from trendlake.sinks.writers import write_partitioned
 from trendlake.sources import tables
+from trendlake.sources.documents import region_snapshots
 
 STATISTICS_KEY = ["region", "video_id", "trending_date"]
 
@@ -65,3 +67,50 @@ def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     for m in months + months[-1:]:
         apply_load(spark, path, stats.where(month == m))
     return spark.read.parquet(path).select(*stats.columns)
+
+
+def _snapshot_waves(spark: SparkSession, folder: str) -> tuple[DataFrame, list]:
+    snaps = region_snapshots(tables.category_docs(spark, folder))
+    # The distinct fetch days: a short list that drives the merge order.
+    days = sorted(r[0] for r in snaps.select(F.to_date("fetched_at")).distinct().collect())
+    return snaps, days
+
+
+def current_regional_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge lookup snapshots day by day into the current per-region category table.
+
+    Each day's latest snapshot per region replaces that region's entries
+    (update, insert and delete); the last day is applied twice to show the
+    merge is idempotent.
+    """
+    work_root(spark)
+    snaps, days = _snapshot_waves(spark, folder)
+    current = snaps.select("region", "category_id", "title", "assignable", "fetched_at").limit(0)
+    for day in days + days[-1:]:
+        wave = current_categories(snaps.where(F.to_date("fetched_at") == day))
+        current = merge_snapshot(current, wave).checkpoint()
+    path = f"{Lake.for_run(spark, 'current_regional_categories').cleansed}/current_categories"
+    write_partitioned(current, path, ["region"], mode="overwrite")
+    return spark.read.parquet(path).select("region", "category_id", "title", "assignable", "fetched_at")
+
+
+def category_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge lookup snapshots day by day into a dated history of titles and flags."""
+    work_root(spark)
+    snaps, days = _snapshot_waves(spark, folder)
+    history = snaps.select(
+        "region", "category_id", "title", "assignable",
+        F.col("fetched_at").alias("valid_from"), F.col("fetched_at").alias("valid_to"),
+    ).limit(0)
+    ordered = snaps.select("region", "category_id", "title", "assignable", "fetched_at")
+    for day in days + days[-1:]:
+        day_rows = ordered.where(F.to_date("fetched_at") == day)
+        # One snapshot per region and merge step, oldest first within the day.
+        for rank in (1, 2):
+            times = day_rows.select("region", "fetched_at").distinct()
+            w = Window.partitionBy("region").orderBy("fetched_at")
+            nth = times.withColumn("n", F.row_number().over(w)).where(F.col("n") == rank).drop("n")
+            history = merge_history(history, day_rows.join(nth, ["region", "fetched_at"], "left_semi")).checkpoint()
+    path = f"{Lake.for_run(spark, 'category_history').cleansed}/category_history"
+    write_partitioned(history, path, ["region"], mode="overwrite")
+    return spark.read.parquet(path).select("region", "category_id", "title", "assignable", "valid_from", "valid_to")
