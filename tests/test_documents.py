@@ -14,6 +14,8 @@ def doc(*items):
 
 @pytest.fixture()
 def docs(spark):
+    # made-up lookup documents for the test: valid, a note, truncated, empty,
+    # non-digit and numeric ids, and a later snapshot with a repeated id
     rows = [
         ("a/US_category_id.json", "us", "2020-01-01 00:00:00", doc(("1", "Film", "true"), ("2", "Cars", "false"))),
         ("a/note.txt", None, "2020-01-01 00:00:00", "not a document"),
