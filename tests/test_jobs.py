@@ -197,7 +197,7 @@ def test_forecast_beats_naive_on_held_out_videos(spark, small):
     assert m <= 0.2 and m < n
 
 
-@pytest.mark.parametrize("name", ["current_regional_categories", "category_history"])
+@pytest.mark.parametrize("name", ["current_regional_categories", "category_history", "video_dimension"])
 def test_snapshot_merges_equal_direct_state(spark, data_dir, name):
     from collections import Counter
 

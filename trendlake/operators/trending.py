@@ -218,18 +218,13 @@ def removed_videos(df: DataFrame) -> DataFrame:
     )
 
 
-def video_dimension(df: DataFrame) -> DataFrame:
-    """One row per video id with the attributes of its latest row.
-
-    Latest: latest landed_at, then smallest region, then largest views (null
-    lowest), then smallest title, channel_title, category_id, publish_time
-    (nulls last).  ``regions`` counts distinct regions.
-    """
+def dimension_key() -> Column:
+    """Ordering struct whose minimum is a video's latest row (see :func:`video_dimension`)."""
 
     def nulls_last(c: str) -> list[Column]:
         return [F.col(c).isNull().cast("int"), F.col(c)]
 
-    key = F.struct(
+    return F.struct(
         (-F.unix_micros("landed_at")).alias("k0"),
         F.col("region").alias("k1"),
         F.coalesce(-F.col("views"), F.lit(_LONG_MAX)).alias("k2"),
@@ -238,19 +233,59 @@ def video_dimension(df: DataFrame) -> DataFrame:
         )],
         F.struct("title", "channel_title", "category_id", "publish_time").alias("v"),
     )
+
+
+def video_summaries(df: DataFrame) -> DataFrame:
+    """Mergeable per-video state: latest-row key, first/last seen and region set."""
     return (
         df.where(F.col("video_id").isNotNull())
         .groupBy("video_id")
         .agg(
-            F.min(key)["v"].alias("v"),
+            F.min(dimension_key()).alias("latest"),
             F.min("landed_at").alias("first_seen"),
             F.max("landed_at").alias("last_seen"),
-            F.count_distinct("region").alias("regions"),
+            F.collect_set("region").alias("region_set"),
         )
-        .select("video_id", "v.title", "v.channel_title", "v.category_id", "v.publish_time", "first_seen", "last_seen", "regions")
     )
 
 
+def merge_video_summaries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Combine two per-video states: update videos seen again, insert new ones."""
+    return (
+        stored.unionByName(incoming)
+        .groupBy("video_id")
+        .agg(
+            F.min("latest").alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.array_distinct(F.flatten(F.collect_list("region_set"))).alias("region_set"),
+        )
+    )
+
+
+def dimension_rows(summaries: DataFrame) -> DataFrame:
+    return summaries.select(
+        "video_id",
+        F.col("latest.v.title").alias("title"),
+        F.col("latest.v.channel_title").alias("channel_title"),
+        F.col("latest.v.category_id").alias("category_id"),
+        F.col("latest.v.publish_time").alias("publish_time"),
+        "first_seen",
+        "last_seen",
+        F.size("region_set").cast("bigint").alias("regions"),
+    )
+
+
+def video_dimension(df: DataFrame) -> DataFrame:
+    """One row per video id with the attributes of its latest row.
+
+    Latest: latest landed_at, then smallest region, then largest views (null
+    lowest), then smallest title, channel_title, category_id, publish_time
+    (nulls last).  ``regions`` counts distinct regions.
+    """
+    return dimension_rows(video_summaries(df))
+
+
 def publish_hour_profile(df: DataFrame) -> DataFrame:
     readable = publish_instant("publish_time").isNotNull()
     first = (

@@ -114,3 +114,25 @@ def category_history(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{Lake.for_run(spark, 'category_history').cleansed}/category_history"
     write_partitioned(history, path, ["region"], mode="overwrite")
     return spark.read.parquet(path).select("region", "category_id", "title", "assignable", "valid_from", "valid_to")
+
+
+def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the statistics, month of landing by month, into the video dimension.
+
+    The stored state per video (latest-row key, first and last seen, set of
+    regions) merges associatively, so each load updates videos seen again and
+    inserts new ones; the last month is applied twice to show idempotence.
+    """
+    from trendlake.operators.trending import dimension_rows, merge_video_summaries, video_summaries
+
+    work_root(spark)
+    stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
+    month = F.date_format("landed_at", "yyyy-MM")
+    # The distinct landing months: a short list that drives the load order.
+    months = sorted(r[0] for r in stats.select(month).distinct().collect())
+    state = video_summaries(stats.limit(0))
+    for m in months + months[-1:]:
+        state = merge_video_summaries(state, video_summaries(stats.where(month == m))).checkpoint()
+    path = f"{Lake.for_run(spark, 'video_dimension').cleansed}/video_dimension"
+    dimension_rows(state).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
