@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import publish_instant, trending_day, utc_date
 from trendlake.functions.text import channel_key
+from trendlake.operators.ranking import rank_within_groups
 
 _LONG_MAX = 9223372036854775807
 # Salt buckets used to pre-select top rows before a per-day ranking.
@@ -355,8 +356,10 @@ def channel_leaderboard(df: DataFrame) -> DataFrame:
     """Channels per region by video-days, then videos, then key.
 
     The per-channel aggregate is partially combined before the shuffle (a
-    channel holding a tenth of all rows costs one row per task); the ranking
-    window then runs over one row per channel.
+    channel holding a tenth of all rows costs one row per task).  A region
+    holds all of its channels, so the ranking uses
+    :func:`~trendlake.operators.ranking.rank_within_groups`, which spreads one
+    region's channels over several tasks instead of one window.
     """
     per_channel = (
         with_day(df)
@@ -369,8 +372,8 @@ def channel_leaderboard(df: DataFrame) -> DataFrame:
             F.max("views").alias("peak_views"),
         )
     )
-    w = Window.partitionBy("region").orderBy(F.desc("video_days"), F.desc("videos"), F.asc("channel_key"))
-    return per_channel.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc("video_days"), F.desc("videos"), F.asc("channel_key")]
+    return rank_within_groups(per_channel, ["region"], order)
 
 
 def channel_name_variants(df: DataFrame) -> DataFrame:
@@ -418,13 +421,14 @@ def top_videos_per_day(df: DataFrame, k: int = 10, salt: int = TOP_SALT) -> Data
 def trend_rank_changes(df: DataFrame) -> DataFrame:
     """Each video-day's rank by views in its region and day, and its move.
 
-    The previous day's rank is found by an equi-join on (region, video_id,
-    day - 1): video-days are unique on that key, so the join neither fans out
-    nor skews.
+    One region's day holds every video trending there that day, so ranks come
+    from :func:`~trendlake.operators.ranking.rank_within_groups` rather than a
+    window per day.  The previous day's rank is found by an equi-join on
+    (region, video_id, day - 1): video-days are unique on that key, so the
+    join neither fans out nor skews.
     """
-    vd = _ranked_video_days(df)
-    w = Window.partitionBy("region", "day").orderBy(F.desc("views"), F.asc("video_id"))
-    ranked = vd.withColumn("rank", F.row_number().over(w).cast("int")).select("region", "video_id", "day", "views", "rank")
+    vd = _ranked_video_days(df).select("region", "video_id", "day", "views")
+    ranked = rank_within_groups(vd, ["region", "day"], [F.desc("views"), F.asc("video_id")])
     prev = ranked.select(
         "region", "video_id", F.date_add("day", 1).alias("day"), F.col("rank").alias("prev_rank")
     )
@@ -486,22 +490,27 @@ def _videos_by_category(df: DataFrame) -> DataFrame:
     )
 
 
+PERCENTILES = (50, 90, 99)
+
+
 def views_percentiles_by_category(df: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles (p50, p90, p99) of per-video peak views.
 
-    The value at position ``ceil(p * n)`` of the sorted values, with
-    ``percentile_disc``, which Spark computes from per-value counts combined
-    across tasks (memory grows with distinct values, not with rows).
+    The p-th percentile of n sorted values is the value at position
+    ``ceil(p * n / 100)`` (integer arithmetic).  Positions come from
+    :func:`~trendlake.operators.ranking.rank_within_groups`, so a category
+    holding a large share of all videos is ranked by several tasks; only the
+    three wanted positions per category are kept.
     """
-    return (
-        _videos_by_category(df)
-        .groupBy("category_id")
-        .agg(
-            F.count(F.lit(1)).alias("videos"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast("bigint").alias("p50"),
-            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY value)").cast("bigint").alias("p90"),
-            F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY value)").cast("bigint").alias("p99"),
-        )
+    videos = _videos_by_category(df).select("category_id", "video_id", "region", "value")
+    ranked = rank_within_groups(videos, ["category_id"], [F.asc("value"), F.asc("video_id"), F.asc("region")], "pos")
+    counts = videos.groupBy("category_id").agg(F.count(F.lit(1)).alias("videos"))
+    targets = counts.select(
+        "category_id", "videos", *[((F.col("videos") * p + 99) / 100).cast("bigint").alias(f"r{p}") for p in PERCENTILES]
+    )
+    hits = ranked.join(targets, "category_id").where(F.col("pos").isin(*[F.col(f"r{p}") for p in PERCENTILES]))
+    return hits.groupBy("category_id", "videos").agg(
+        *[F.max(F.when(F.col("pos") == F.col(f"r{p}"), F.col("value"))).alias(f"p{p}") for p in PERCENTILES]
     )
 
 
