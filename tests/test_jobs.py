@@ -205,3 +205,62 @@ def test_snapshot_merges_equal_direct_state(spark, data_dir, name):
     merged = Counter(tuple(r) for r in getattr(merges, name)(spark, folder).collect())
     direct = Counter(tuple(r) for r in getattr(reports, name)(spark, folder).collect())
     assert merged == direct
+
+
+def _python_parse(folder):
+    """Independent reading of the landed CSV files with Python's csv module."""
+    import csv
+    import io
+    import re
+
+    import pyarrow.parquet as pq
+
+    from trendlake.schemas import STATISTICS_FIELDS
+
+    integer = re.compile(r"-?[0-9]+")
+    rows = []
+    table = pq.read_table(f"{folder}/stat_files.parquet", columns=["file_path", "content"]).to_pylist()
+    for f in table:
+        if not f["file_path"].endswith(".csv"):
+            continue
+        text = f["content"].decode("utf-8", "replace")
+        text = text[1:] if text.startswith("\ufeff") else text
+        m = re.search(r"(?:^|/)region=([^/]*)/", f["file_path"])
+        for record in list(csv.reader(io.StringIO(text, newline="")))[1:]:
+            if len(record) != 16:
+                continue
+            typed, ok = [], True
+            for value, (name, kind) in zip(record, STATISTICS_FIELDS):
+                if kind == "bigint":
+                    if value == "":
+                        typed.append(None)
+                    elif integer.fullmatch(value) and -(2**63) <= int(value) < 2**63:
+                        typed.append(int(value))
+                    else:
+                        ok = False
+                elif kind == "boolean":
+                    if value.lower() not in ("true", "false"):
+                        ok = False
+                    typed.append(value.lower() == "true")
+                else:
+                    typed.append(value)
+            if ok:
+                rows.append(tuple(typed) + (m.group(1) if m else None, f["file_path"]))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parsed_statistics_match_python_csv(spark, data_dir, folder):
+    from collections import Counter
+
+    from trendlake.schemas import STATISTICS_FIELDS
+
+    path = f"{data_dir}/{folder}"
+    # Python's reader cannot tell an empty unquoted field (null) from "" (empty text).
+    strings = {i for i, (_, kind) in enumerate(STATISTICS_FIELDS) if kind == "string"}
+    got = Counter(
+        tuple("" if v is None and i in strings else v for i, v in enumerate(r))
+        for r in files.parse_statistics_files(spark, path).collect()
+    )
+    want = Counter(_python_parse(path))
+    assert got == want
