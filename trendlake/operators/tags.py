@@ -64,21 +64,33 @@ def _video_tag_sets(df: DataFrame) -> DataFrame:
 def tag_pairs(df: DataFrame, min_videos: int) -> DataFrame:
     """Pairs of distinct tags carried together by at least ``min_videos`` videos.
 
-    A pair can only reach ``min_videos`` if both tags do, so tags used by
-    fewer videos are dropped first (a keyed count).  The remaining
-    (video_id, tag) rows are joined to themselves on video_id with
-    ``tag_a < tag_b``, giving each video's pairs of frequent tags; pair counts
-    are a keyed aggregate.  Per video the pairs are bounded by its own tag
-    set.
+    A pair can only reach ``min_videos`` if both of its tags do, so tags used
+    by fewer videos are dropped first (a keyed count, joined back by tag).
+    Each video's remaining tags are gathered into one sorted array (its
+    frequent-tag set, the same rows a join on video_id would group) and its
+    pairs ``tag_a < tag_b`` are generated from the array with higher-order
+    functions, so the (video, tag) rows are computed once and shuffled once
+    by video.  Pair counts are a keyed aggregate, combined on the map side.
     """
     vt = _video_tag_sets(df)
     frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
-    kept = vt.join(frequent, "tag", "left_semi")
-    a = kept.select("video_id", F.col("tag").alias("tag_a"))
-    b = kept.select("video_id", F.col("tag").alias("tag_b"))
-    pairs = a.join(b, "video_id").where(F.col("tag_a") < F.col("tag_b"))
+    per_video = (
+        vt.join(frequent, "tag", "left_semi")
+        .groupBy("video_id")
+        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    )
+    tags = F.col("tags")
+    pairs = F.flatten(
+        F.transform(
+            tags,
+            lambda a, i: F.transform(
+                F.slice(tags, i + 2, F.size(tags)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))
+            ),
+        )
+    )
     return (
-        pairs.groupBy("tag_a", "tag_b")
+        per_video.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("videos"))
         .where(F.col("videos") >= min_videos)
     )
