@@ -664,3 +664,62 @@ def duplicate_video_days_report(df: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("keys")).alias("extra_rows"),
         (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
     )
+
+
+def monthly_category_engagement(df: DataFrame) -> DataFrame:
+    """Engagement ratios per region, trending month and category.
+
+    Rows need a category id and a parsed trending date; ratios are ratios of
+    sums of non-null counters, null when the month's views are 0 or null.
+    """
+    return (
+        with_day(df)
+        .where(F.col("category_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("region", F.date_format("day", "yyyy-MM").alias("month"), "category_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("video_id").alias("videos"),
+            F.sum("views").alias("total_views"),
+            F.sum("likes").alias("likes"),
+            F.sum("dislikes").alias("dislikes"),
+            F.sum("comment_count").alias("comments"),
+        )
+        .select(
+            "region",
+            "month",
+            "category_id",
+            "rows",
+            "videos",
+            "total_views",
+            _ratio("likes", "total_views").alias("likes_per_view"),
+            _ratio("dislikes", "total_views").alias("dislikes_per_view"),
+            _ratio("comments", "total_views").alias("comments_per_view"),
+        )
+    )
+
+
+def channel_category_mix(df: DataFrame) -> DataFrame:
+    """Each channel's trending video-days per category, and their share.
+
+    A channel is its normalised key within a region.  The unit is a distinct
+    (video_id, trending day, category_id) of the channel; share is the
+    category's units over all of the channel's units, so shares of a channel
+    add up to 1.  The channel totals are a keyed aggregate joined back, never
+    a window over a region.
+    """
+    units = (
+        with_day(df)
+        .where(
+            F.col("video_id").isNotNull()
+            & F.col("channel_title").isNotNull()
+            & F.col("category_id").isNotNull()
+            & F.col("day").isNotNull()
+        )
+        .select("region", channel_key("channel_title").alias("channel_key"), "category_id", "video_id", "day")
+        .distinct()
+    )
+    per_category = units.groupBy("region", "channel_key", "category_id").agg(F.count(F.lit(1)).alias("video_days"))
+    totals = per_category.groupBy("region", "channel_key").agg(F.sum("video_days").alias("total"))
+    return per_category.join(totals, ["region", "channel_key"]).select(
+        "region", "channel_key", "category_id", "video_days", (F.col("video_days") / F.col("total")).alias("share")
+    )

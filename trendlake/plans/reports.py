@@ -297,3 +297,17 @@ def enrich_with_regional_category(spark: SparkSession, folder: str) -> DataFrame
     """Each row's category title from its region's snapshot valid that day."""
     stats = _stats(spark, folder, "region", "video_id", "trending_date", "category_id")
     return enrich.enrich_with_regional_category(stats, _snapshots(spark, folder))
+
+
+def monthly_category_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement ratios per region, trending month and category."""
+    return trending.monthly_category_engagement(
+        _stats(spark, folder, "region", "trending_date", "category_id", "video_id", "views", "likes", "dislikes", "comment_count")
+    )
+
+
+def channel_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's trending video-days per category, per region."""
+    return trending.channel_category_mix(
+        _stats(spark, folder, "region", "channel_title", "category_id", "video_id", "trending_date")
+    )
