@@ -11,22 +11,13 @@ stop, which suits scheduled incremental runs.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendlake.functions.dates import day_start, trending_day
 from trendlake.operators.cleanse import DEFAULT_REGIONS
 from trendlake.schemas import CLEANSED_COLUMNS, VIDEO_STATS_SCHEMA
-
-# Tasks run the stateful function below; ship it by value so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from trendlake.streaming.state import first_arrivals
 
 STATS_COLUMNS = [f.name for f in VIDEO_STATS_SCHEMA.fields]
 
@@ -72,21 +63,6 @@ def load_incremental(
     _run(q)
 
 
-_FIRST_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VIDEO_STATS_SCHEMA.fields)
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a key's earliest-landed row the first time the key is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[[pdf["landed_at"].idxmin()]]
-    state.update((True,))
-    yield first[STATS_COLUMNS]
-
-
 def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Pass on the first arrival of each (region, video_id, trending_date).
 
@@ -95,9 +71,7 @@ def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpo
     Within one micro-batch the row with the smallest ``landed_at`` wins.
     """
     rows = statistics_stream(spark, landing).where(F.col("video_id").isNotNull())
-    firsts = rows.groupBy("region", "video_id", "trending_date").applyInPandasWithState(
-        _first_arrival, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    firsts = first_arrivals(rows, ["region", "video_id", "trending_date"], "landed_at")
     q = (
         firsts.writeStream.format("parquet")
         .option("path", output)
@@ -166,7 +140,8 @@ def late_tolerant_daily_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        # The folder name carries the batch number as a partition column.
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     q = (
         counts.writeStream.outputMode("update")
