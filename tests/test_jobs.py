@@ -264,3 +264,15 @@ def test_parsed_statistics_match_python_csv(spark, data_dir, folder):
     )
     want = Counter(_python_parse(path))
     assert got == want
+
+
+@pytest.mark.parametrize("large_tag_set", [0, 3, 10])
+def test_tag_pairs_exact_when_videos_count_as_large(spark, data_dir, large_tag_set):
+    import compare
+    from trendlake.operators.tags import tag_pairs
+    from trendlake.plans import sql as reference_sql
+
+    path = f"{data_dir}/sf0.01"
+    got = compare.spark_rows(tag_pairs(spark.read.parquet(f"{path}/video_stats.parquet"), 5, large_tag_set))
+    want = compare.duckdb_rows(path, reference_sql.reference_sql("tag_cooccurrence_pairs"))
+    assert compare.diff(got, want) is None, compare.diff(got, want)

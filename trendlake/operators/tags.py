@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.tags import video_tags
+from trendlake.lake import work_root
 
 TOP_SALT = 64
 
@@ -61,39 +62,83 @@ def _video_tag_sets(df: DataFrame) -> DataFrame:
     return video_tags(df, region=False)
 
 
-def tag_pairs(df: DataFrame, min_videos: int) -> DataFrame:
+# Videos with more frequent tags than this are handled without enumerating
+# all of their pairs (an id shared by many videos can carry a huge tag set).
+LARGE_TAG_SET = 256
+
+
+def _pairs_in(arrays: DataFrame) -> DataFrame:
+    """(tag_a, tag_b) for every pair tag_a < tag_b within each sorted ``tags`` array."""
+    tags = F.col("tags")
+    pairs = F.flatten(
+        F.transform(
+            tags,
+            lambda a, i: F.transform(
+                F.slice(tags, i + 2, F.size(tags)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))
+            ),
+        )
+    )
+    return arrays.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
+
+
+def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET) -> DataFrame:
     """Pairs of distinct tags carried together by at least ``min_videos`` videos.
 
-    A pair can only reach ``min_videos`` if both of its tags do, so tags used
-    by fewer videos are dropped first (a keyed count, joined back by tag).
-    Each video's remaining tags are gathered into one sorted array (its
-    frequent-tag set, the same rows a join on video_id would group) and its
-    pairs ``tag_a < tag_b`` are generated from the array with higher-order
-    functions, so the (video, tag) rows are computed once and shuffled once
-    by video.  Pair counts are a keyed aggregate, combined on the map side.
+    1. Tags used by fewer than ``min_videos`` videos cannot be in a result
+       pair and are dropped (a keyed count joined back by tag).
+    2. Each video's remaining tags form one sorted array.  Videos with at most
+       ``large_tag_set`` tags generate their pairs from the array (bounded per
+       video) and pair counts are a map-side combined aggregate.
+    3. Videos with larger tag sets never enumerate all of their pairs.  Their
+       share of a pair already seen in an ordinary video is counted by joining
+       the pair to the large videos holding its first tag and checking the
+       second tag; a pair seen only in large videos needs both tags in at
+       least ``min_videos`` large videos, and only such tags are paired there.
+
+    The counts are exact whatever the split.
     """
     vt = _video_tag_sets(df)
     frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
+    # Several branches read the per-video arrays: save them once (a reliable
+    # checkpoint in the shared folder) instead of rescanning the statistics.
+    work_root(df.sparkSession)
     per_video = (
         vt.join(frequent, "tag", "left_semi")
         .groupBy("video_id")
         .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+        .checkpoint()
     )
-    tags = F.col("tags")
-    pairs = F.flatten(
-        F.transform(
-            tags,
-            lambda a, i: F.transform(
-                F.slice(tags, i + 2, F.size(tags)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))
-            ),
-        )
+    ordinary = per_video.where(F.size("tags") <= large_tag_set)
+    large = per_video.where(F.size("tags") > large_tag_set).select("video_id", F.explode("tags").alias("tag"))
+
+    seen = _pairs_in(ordinary).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_ordinary"))
+    # Large videos' share of pairs seen in ordinary videos.
+    first = large.select("video_id", F.col("tag").alias("tag_a"))
+    second = large.select("video_id", F.col("tag").alias("tag_b"))
+    checked = (
+        seen.select("tag_a", "tag_b")
+        .join(first, "tag_a")
+        .join(second, ["video_id", "tag_b"], "left_semi")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("n_large"))
     )
-    return (
-        per_video.select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
-        .agg(F.count(F.lit(1)).alias("videos"))
-        .where(F.col("videos") >= min_videos)
+    # Pairs only large videos can carry: both tags in at least min_videos of them.
+    common = large.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
+    large_arrays = (
+        large.join(common, "tag", "left_semi").groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     )
+    large_only = (
+        _pairs_in(large_arrays)
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("n_large_only"))
+        .join(seen.select("tag_a", "tag_b"), ["tag_a", "tag_b"], "left_anti")
+    )
+    totals = (
+        seen.join(checked, ["tag_a", "tag_b"], "left")
+        .select("tag_a", "tag_b", (F.col("n_ordinary") + F.coalesce("n_large", F.lit(0))).alias("videos"))
+        .unionByName(large_only.select("tag_a", "tag_b", F.col("n_large_only").alias("videos")))
+    )
+    return totals.where(F.col("videos") >= min_videos)
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -107,8 +152,6 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     loop runs until no label changes, which the driver learns from one small
     count per round.  The result does not depend on edge order.
     """
-    from trendlake.lake import work_root
-
     work_root(spark)  # makes sure a checkpoint folder is set
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
