@@ -184,3 +184,27 @@ def tag_components(spark: SparkSession, df: DataFrame, min_videos: int = 3) -> D
     return labels.join(sizes, "label").select(
         F.col("node").alias("tag"), F.col("label").alias("component"), "component_size"
     )
+
+
+def tag_lifecycle(df: DataFrame) -> DataFrame:
+    """First and last trending day of each tag per region, days in use and videos.
+
+    Rows need a video id and a parsed trending date; a tag is in use on a day
+    when a row of that day carries it.  Distinct (region, tag, video, day)
+    uses are built first, so each count is over de-duplicated rows.
+    """
+    from trendlake.functions.dates import trending_day
+    from trendlake.functions.tags import tag_list
+
+    day = trending_day("trending_date")
+    uses = (
+        df.where(F.col("video_id").isNotNull() & day.isNotNull())
+        .select("region", "video_id", day.alias("day"), F.explode(tag_list("tags")).alias("tag"))
+        .distinct()
+    )
+    return uses.groupBy("region", "tag").agg(
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.count_distinct("day").alias("days"),
+        F.count_distinct("video_id").alias("videos"),
+    )

@@ -311,3 +311,8 @@ def channel_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     return trending.channel_category_mix(
         _stats(spark, folder, "region", "channel_title", "category_id", "video_id", "trending_date")
     )
+
+
+def tag_trend_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """When each tag first and last trended per region, and for how many days and videos."""
+    return tags.tag_lifecycle(_stats(spark, folder, "region", "video_id", "trending_date", "tags"))
