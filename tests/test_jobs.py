@@ -276,3 +276,32 @@ def test_tag_pairs_exact_when_videos_count_as_large(spark, data_dir, large_tag_s
     got = compare.spark_rows(tag_pairs(spark.read.parquet(f"{path}/video_stats.parquet"), 5, large_tag_set))
     want = compare.duckdb_rows(path, reference_sql.reference_sql("tag_cooccurrence_pairs"))
     assert compare.diff(got, want) is None, compare.diff(got, want)
+
+
+def test_landed_documents_read_back_as_landed(spark, small):
+    from trendlake.lake import Lake
+    from trendlake.sources.documents import read_landed_documents
+    from trendlake.sources.landing import land_category_documents
+    from trendlake.sources.tables import category_docs
+
+    root = f"{Lake.for_run(spark, 'test_read_landed').raw}/ref"
+    docs = category_docs(spark, small)
+    land_category_documents(docs, root)
+    back = read_landed_documents(spark, root, prefix="raw_statistics_reference_data/")
+    want = docs.where(F.col("file_path").endswith(".json")).select("file_path", "body")
+    assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_literal_category_join_repeats_rows(spark, small):
+    from trendlake.plans.jobs import analytics_rows
+    from trendlake.sources.tables import category_docs
+
+    stats = reports._cleansed(spark, small)
+    docs = category_docs(spark, small)
+    from trendlake.plans import sql as reference_sql
+
+    one = analytics_rows(stats, docs).count()
+    every = analytics_rows(stats, docs, dedupe=False).count()
+    cats = reference_sql.reference_sql("cleanse_categories").split("\n", 1)[1]
+    want = _duck(small, f"SELECT count(*) FROM video_stats s JOIN ({cats}) c ON s.category_id = c.id WHERE s.region IN ('ca', 'gb', 'us')")
+    assert every == want[0][0] and every > one

@@ -148,3 +148,21 @@ def region_snapshots(docs: DataFrame) -> DataFrame:
         F.col("v.snippet_title").alias("title"),
         F.col("v.snippet_assignable").alias("assignable"),
     )
+
+
+def read_landed_documents(spark, root: str, glob: str = "*.json", prefix: str = "") -> DataFrame:
+    """(file_path, body) of every document file below ``root`` matching ``glob``.
+
+    Each file is read whole (one document per file), however deep it lies;
+    ``file_path`` is the path relative to ``root`` with ``prefix`` in front,
+    so landed documents keep the names they arrived with.  Validation and
+    flattening then apply as for documents held in a table.
+    """
+    base = root.rstrip("/")
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .text(base, wholetext=True)
+    )
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + base.lstrip("/") + "/", ""))
+    return raw.select(F.concat(F.lit(prefix), path).alias("file_path"), F.col("value").alias("body"))
