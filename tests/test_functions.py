@@ -68,7 +68,7 @@ def test_replacement_count_matches_python_decoding(spark):
 
 
 def test_split_records_quotes_breaks_and_empties():
-    data = '﻿a,b,c\r\n"x, ""q""",,""\n"multi\nline",2,\n'.encode()
+    data = '\ufeffa,b,c\r\n"x, ""q""",,""\n"multi\nline",2,\n'.encode()
     assert split_records(data) == [["a", "b", "c"], ['x, "q"', None, ""], ["multi\nline", "2", None]]
 
 

@@ -305,3 +305,41 @@ def test_literal_category_join_repeats_rows(spark, small):
     cats = reference_sql.reference_sql("cleanse_categories").split("\n", 1)[1]
     want = _duck(small, f"SELECT count(*) FROM video_stats s JOIN ({cats}) c ON s.category_id = c.id WHERE s.region IN ('ca', 'gb', 'us')")
     assert every == want[0][0] and every > one
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_discovered_schema_matches_python_inference(spark, data_dir, folder):
+    import csv
+    import io
+    import re
+
+    import pyarrow.parquet as pq
+
+    path = f"{data_dir}/{folder}"
+    files_ = sorted(
+        (f for f in pq.read_table(f"{path}/stat_files.parquet", columns=["file_path", "content"]).to_pylist()
+         if f["file_path"].endswith(".csv")),
+        key=lambda f: f["file_path"],
+    )
+    header, values = None, {}
+    for f in files_:
+        text = f["content"].decode("utf-8", "replace")
+        text = text[1:] if text.startswith("\ufeff") else text
+        records = list(csv.reader(io.StringIO(text, newline="")))
+        if records and header is None:
+            header = records[0]
+        for record in records[1:]:
+            for i, v in enumerate(record):
+                if v != "":
+                    values.setdefault(i, []).append(v)
+
+    def kind(vs):
+        if vs and all(re.fullmatch(r"-?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in vs):
+            return "bigint"
+        if vs and all(v.lower() in ("true", "false") for v in vs):
+            return "boolean"
+        return "string"
+
+    want = [(i + 1, name, kind(values.get(i, []))) for i, name in enumerate(header)] + [(len(header) + 1, "region", "string")]
+    got = sorted(tuple(r) for r in files.discovered_schema(spark.read.parquet(f"{path}/stat_files.parquet")).collect())
+    assert got == want
