@@ -17,7 +17,10 @@ without that limit:
 4. rank = rows of the group in earlier partitions + position inside the
    partition.
 
-The result equals ``row_number()`` over the same total order.
+The result equals ``row_number()`` over the same total order.  When every
+group is small enough for one task (``max_window_rows``, checked with one
+keyed count whose largest value is read back), the plain window is used,
+which costs less than the extra sampling and checkpoint.
 """
 
 from __future__ import annotations
@@ -28,14 +31,27 @@ from pyspark.sql import functions as F
 from trendlake.lake import work_root
 
 
+# Groups up to this many rows are ranked by a window in one task.
+MAX_WINDOW_ROWS = 5_000_000
+
+
 def rank_within_groups(
-    df: DataFrame, group: list[str], order: list[Column], name: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    name: str = "rank",
+    partitions: int | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group under ``order``.
 
     ``order`` should be a total order within a group (add a unique tie-break
     column) for the ranks to be deterministic.
     """
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     spark = df.sparkSession
     work_root(spark)  # a reliable checkpoint folder must be set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
