@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware outer white space (Java's \s under the UNICODE_CHARACTER_CLASS
-# flag, plus the ASCII information separators that Python also strips).
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+from trendlake.functions.text import strip_outer_space
 
 
 def tag_list(c: Column | str) -> Column:
@@ -24,7 +22,7 @@ def tag_list(c: Column | str) -> Column:
     def clean(p: Column) -> Column:
         quoted = (F.length(p) >= 2) & p.startswith('"') & p.endswith('"')
         stripped = F.when(quoted, F.substring(p, F.lit(2), F.length(p) - 2)).otherwise(p)
-        return F.lower(F.regexp_replace(stripped, _OUTER_SPACE, ""))
+        return F.lower(strip_outer_space(stripped))
 
     cleaned = F.transform(pieces, clean)
     return F.filter(cleaned, lambda t: (t != F.lit("")) & (t != F.lit("[none]")))

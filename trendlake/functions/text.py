@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware outer white space, as for tags.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space stripped around channel names and tags: the 29 characters for
+# which Python's str.isspace() is true (tab to carriage return, the ASCII
+# separators, space, next line, no-break space and the Unicode space separators).
+OUTER_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A valid video id: 11 characters of the URL-safe base64 alphabet.
 VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
@@ -17,7 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_outer_space(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space (see ``OUTER_SPACE``)."""
+    return F.btrim(_col(c), F.lit(OUTER_SPACE))
 
 
 def channel_key(c: Column | str) -> Column:

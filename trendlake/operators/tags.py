@@ -97,21 +97,22 @@ def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET
 
     The counts are exact whatever the split.
     """
-    vt = _video_tag_sets(df)
-    frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
-    # Several branches read the per-video arrays: save them once (a reliable
-    # checkpoint in the shared folder) instead of rescanning the statistics.
+    # The distinct (video, tag) rows feed both the tag counts and the
+    # per-video arrays: save them once (a reliable checkpoint in the shared
+    # folder) instead of exploding the statistics twice.
     work_root(df.sparkSession)
-    per_video = (
-        vt.join(frequent, "tag", "left_semi")
-        .groupBy("video_id")
-        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-        .checkpoint()
-    )
+    vt = _video_tag_sets(df).checkpoint()
+    frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
+    kept = vt.join(frequent, "tag", "left_semi")
+    per_video = kept.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     ordinary = per_video.where(F.size("tags") <= large_tag_set)
     large = per_video.where(F.size("tags") > large_tag_set).select("video_id", F.explode("tags").alias("tag"))
 
     seen = _pairs_in(ordinary).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_ordinary"))
+    # Whether any video has a large tag set: a keyed count over the saved rows.
+    sizes = kept.groupBy("video_id").agg(F.count(F.lit(1)).alias("k"))
+    if sizes.where(F.col("k") > large_tag_set).limit(1).count() == 0:
+        return seen.where(F.col("n_ordinary") >= min_videos).select("tag_a", "tag_b", F.col("n_ordinary").alias("videos"))
     # Large videos' share of pairs seen in ordinary videos.
     first = large.select("video_id", F.col("tag").alias("tag_a"))
     second = large.select("video_id", F.col("tag").alias("tag_b"))
