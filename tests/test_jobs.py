@@ -343,3 +343,17 @@ def test_discovered_schema_matches_python_inference(spark, data_dir, folder):
     want = [(i + 1, name, kind(values.get(i, []))) for i, name in enumerate(header)] + [(len(header) + 1, "region", "string")]
     got = sorted(tuple(r) for r in files.discovered_schema(spark.read.parquet(f"{path}/stat_files.parquet")).collect())
     assert got == want
+
+
+def test_write_time_observations_match_the_profile(spark, small):
+    from trendlake.lake import Lake
+    from trendlake.plans.jobs import cleanse_statistics_job
+
+    lake = Lake.for_run(spark, "test_observe")
+    result = cleanse_statistics_job(spark, lake, lake_jobs.register_raw_statistics(spark, lake, small))
+    observed = result.observed
+    for r in reports.column_profile(spark, small).collect():
+        assert observed["rows"] == r.rows
+        assert observed[f"{r.column_name}__nulls"] == r.nulls
+        assert observed[f"{r.column_name}__min"] == r.min_value
+        assert observed[f"{r.column_name}__max"] == r.max_value
