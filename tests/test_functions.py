@@ -43,7 +43,7 @@ def test_channel_key_ignores_case_and_outer_space(spark):
 def test_decode_object_key_examples(spark):
     df = spark.createDataFrame([("region%3Dca/a+b%2Bc",), ("100%",), ("caf%C3%A9%zz",), ("bad%FF",)], "k string")
     got = [r[0] for r in df.select(decode_object_key("k")).collect()]
-    assert got == ["region=ca/a b+c", "100%", "café%zz", "bad�"]
+    assert got == ["region=ca/a b+c", "100%", "café%zz", "bad\ufffd"]
 
 
 @settings(max_examples=25, deadline=None)
@@ -60,10 +60,10 @@ def test_region_folder(spark):
 
 
 def test_replacement_count_matches_python_decoding(spark):
-    samples = [b"plain", b"ab\xff\xfecd", "already � here".encode() + b"\xe2\x82", b"\xf0\x9f\x98", b""]
+    samples = [b"plain", b"ab\xff\xfecd", "already \ufffd here".encode() + b"\xe2\x82", b"\xf0\x9f\x98", b""]
     df = spark.createDataFrame([(bytearray(s),) for s in samples], "c binary")
     got = [r[0] for r in df.select(replacement_count("c")).collect()]
-    want = [s.decode("utf-8", "replace").count("�") - s.count("�".encode()) for s in samples]
+    want = [s.decode("utf-8", "replace").count("\ufffd") - s.count("\ufffd".encode()) for s in samples]
     assert got == want
 
 
@@ -75,4 +75,4 @@ def test_split_records_quotes_breaks_and_empties():
 def test_split_records_short_long_and_no_final_newline():
     assert split_records(b"h1,h2\n1\n1,2,3") == [["h1", "h2"], ["1"], ["1", "2", "3"]]
     assert split_records(b"") == []
-    assert split_records(b"a\xffb\n") == [["a�b"]]
+    assert split_records(b"a\xffb\n") == [["a\ufffdb"]]

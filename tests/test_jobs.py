@@ -357,3 +357,68 @@ def test_write_time_observations_match_the_profile(spark, small):
         assert observed[f"{r.column_name}__nulls"] == r.nulls
         assert observed[f"{r.column_name}__min"] == r.min_value
         assert observed[f"{r.column_name}__max"] == r.max_value
+
+
+def test_category_prediction_beats_majority_on_held_out_videos(spark, data_dir):
+    path = f"{data_dir}/sf0.1"
+    stats = spark.read.parquet(f"{path}/video_stats.parquet")
+    labels = models.example_labels(stats)
+    held_out = labels.where(models.is_held_out("video_id"))
+    train = labels.where(~models.is_held_out("video_id"))
+    predicted = learning.predict_category_from_text(spark, path)
+    assert predicted.count() == held_out.count()
+    seen = {r.label for r in train.select("label").distinct().collect()}
+    assert {r.predicted_category_id for r in predicted.select("predicted_category_id").distinct().collect()} <= seen
+    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    scored = predicted.join(held_out, ["region", "video_id"])
+    accuracy = scored.select(F.avg((F.col("predicted_category_id") == F.col("label")).cast("double"))).first()[0]
+    baseline = held_out.select(F.avg((F.col("label") == majority).cast("double"))).first()[0]
+    assert accuracy >= 0.5 and accuracy >= baseline + 0.15
+
+
+def test_engagement_segments_cover_each_video_once(spark, small):
+    seg = learning.engagement_segments(spark, small)
+    rows = seg.collect()
+    keys = {(r.region, r.video_id) for r in rows}
+    assert len(keys) == len(rows)
+    want = _duck(small, """SELECT count(*) FROM (SELECT region, video_id FROM video_stats WHERE video_id IS NOT NULL
+                          GROUP BY ALL HAVING sum(views) > 0)""")[0][0]
+    assert len(rows) == want
+    assert {r.segment for r in rows} == set(range(4))
+
+
+def test_file_manifest_matches_files_on_disk(spark, small):
+    manifest = lake_jobs.file_manifest(spark, small).collect()
+    assert sum(r.rows for r in manifest) == _duck(small, "SELECT count(*) FROM video_stats WHERE region IN ('ca','gb','us')")[0][0]
+    for r in manifest:
+        from urllib.parse import unquote, urlparse
+
+        assert os.path.getsize(unquote(urlparse(r.file_path).path)) == r.size_bytes
+        assert f"region={r.region}/" in r.file_path
+
+
+def test_storage_footprint_counts_landed_csv_bytes(spark, small):
+    layers = {r.layer: r for r in lake_jobs.storage_footprint(spark, small).collect()}
+    want = _duck(small, """SELECT count(*), sum(octet_length(content)) FROM stat_files
+                          WHERE regexp_full_match(regexp_extract(file_path, '[^/]*$'), '[A-Za-z]{2}videos.*\\.csv')""")[0]
+    assert (layers["raw_csv"].files, layers["raw_csv"].bytes) == want
+    assert 0 < layers["cleansed_parquet"].bytes
+    assert layers["raw_csv"].saved_share == 0.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_invalid_utf8_report_matches_python_decoding(spark, data_dir, folder):
+    import pyarrow.parquet as pq
+
+    path = f"{data_dir}/{folder}"
+    want = {}
+    for f in pq.read_table(f"{path}/stat_files.parquet", columns=["file_path", "content"]).to_pylist():
+        if not f["file_path"].endswith(".csv"):
+            continue
+        try:
+            f["content"].decode("utf-8")
+        except UnicodeDecodeError:
+            text = f["content"].decode("utf-8", "replace")
+            want[f["file_path"]] = text.count("\ufffd") - f["content"].count("\ufffd".encode())
+    got = {r.file_path: r.replacement_count for r in files.invalid_utf8_report(spark, path).collect()}
+    assert got == want
