@@ -41,6 +41,7 @@ def test_channel_key_ignores_case_and_outer_space(spark):
 
 
 def test_decode_object_key_examples(spark):
+    # made-up object keys for the test, one with a deliberately invalid escape
     df = spark.createDataFrame([("region%3Dca/a+b%2Bc",), ("100%",), ("caf%C3%A9%zz",), ("bad%FF",)], "k string")
     got = [r[0] for r in df.select(decode_object_key("k")).collect()]
     assert got == ["region=ca/a b+c", "100%", "café%zz", "bad\ufffd"]
@@ -60,6 +61,7 @@ def test_region_folder(spark):
 
 
 def test_replacement_count_matches_python_decoding(spark):
+    # made-up byte strings for the test, some deliberately invalid UTF-8
     samples = [b"plain", b"ab\xff\xfecd", "already \ufffd here".encode() + b"\xe2\x82", b"\xf0\x9f\x98", b""]
     df = spark.createDataFrame([(bytearray(s),) for s in samples], "c binary")
     got = [r[0] for r in df.select(replacement_count("c")).collect()]
@@ -68,11 +70,13 @@ def test_replacement_count_matches_python_decoding(spark):
 
 
 def test_split_records_quotes_breaks_and_empties():
+    # a made-up CSV file for the test: byte-order mark, CRLF, quotes, line break in a field
     data = '\ufeffa,b,c\r\n"x, ""q""",,""\n"multi\nline",2,\n'.encode()
     assert split_records(data) == [["a", "b", "c"], ['x, "q"', None, ""], ["multi\nline", "2", None]]
 
 
 def test_split_records_short_long_and_no_final_newline():
+    # made-up files for the test, the last one with a deliberately invalid byte
     assert split_records(b"h1,h2\n1\n1,2,3") == [["h1", "h2"], ["1"], ["1", "2", "3"]]
     assert split_records(b"") == []
     assert split_records(b"a\xffb\n") == [["a\ufffdb"]]
