@@ -70,24 +70,32 @@ def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot_waves(spark: SparkSession, folder: str) -> tuple[DataFrame, list]:
+    """Snapshots numbered per region in fetch order, and the merge steps to run.
+
+    Step ``n`` holds every region's ``n``-th snapshot, so each step brings at
+    most one newer snapshot per region, in order.  The number of steps is the
+    largest number of snapshots of one region: a short list read back.
+    """
     snaps = region_snapshots(tables.category_docs(spark, folder))
-    # The distinct fetch days: a short list that drives the merge order.
-    days = sorted(r[0] for r in snaps.select(F.to_date("fetched_at")).distinct().collect())
-    return snaps, days
+    times = snaps.select("region", "fetched_at").distinct()
+    step = times.withColumn("step", F.row_number().over(Window.partitionBy("region").orderBy("fetched_at")))
+    numbered = snaps.join(step, ["region", "fetched_at"])
+    steps = sorted(r[0] for r in step.select("step").distinct().collect())
+    return numbered, steps
 
 
 def current_regional_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge lookup snapshots day by day into the current per-region category table.
+    """Merge lookup snapshots in fetch order into the current per-region category table.
 
-    Each day's latest snapshot per region replaces that region's entries
-    (update, insert and delete); the last day is applied twice to show the
-    merge is idempotent.
+    Each step's snapshot of a region replaces that region's entries (update,
+    insert and delete); the last step is applied twice to show the merge is
+    idempotent.
     """
     work_root(spark)
-    snaps, days = _snapshot_waves(spark, folder)
+    snaps, steps = _snapshot_waves(spark, folder)
     current = snaps.select("region", "category_id", "title", "assignable", "fetched_at").limit(0)
-    for day in days + days[-1:]:
-        wave = current_categories(snaps.where(F.to_date("fetched_at") == day))
+    for step in steps + steps[-1:]:
+        wave = current_categories(snaps.where(F.col("step") == step))
         current = merge_snapshot(current, wave).checkpoint()
     path = f"{Lake.for_run(spark, 'current_regional_categories').cleansed}/current_categories"
     write_partitioned(current, path, ["region"], mode="overwrite")
@@ -95,22 +103,17 @@ def current_regional_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge lookup snapshots day by day into a dated history of titles and flags."""
+    """Merge lookup snapshots in fetch order into a dated history of titles and flags."""
     work_root(spark)
-    snaps, days = _snapshot_waves(spark, folder)
+    snaps, steps = _snapshot_waves(spark, folder)
     history = snaps.select(
         "region", "category_id", "title", "assignable",
         F.col("fetched_at").alias("valid_from"), F.col("fetched_at").alias("valid_to"),
     ).limit(0)
-    ordered = snaps.select("region", "category_id", "title", "assignable", "fetched_at")
-    for day in days + days[-1:]:
-        day_rows = ordered.where(F.to_date("fetched_at") == day)
-        # One snapshot per region and merge step, oldest first within the day.
-        for rank in (1, 2):
-            times = day_rows.select("region", "fetched_at").distinct()
-            w = Window.partitionBy("region").orderBy("fetched_at")
-            nth = times.withColumn("n", F.row_number().over(w)).where(F.col("n") == rank).drop("n")
-            history = merge_history(history, day_rows.join(nth, ["region", "fetched_at"], "left_semi")).checkpoint()
+    ordered = snaps.select("region", "category_id", "title", "assignable", "fetched_at", "step")
+    for step in steps + steps[-1:]:
+        wave = ordered.where(F.col("step") == step).drop("step")
+        history = merge_history(history, wave).checkpoint()
     path = f"{Lake.for_run(spark, 'category_history').cleansed}/category_history"
     write_partitioned(history, path, ["region"], mode="overwrite")
     return spark.read.parquet(path).select("region", "category_id", "title", "assignable", "valid_from", "valid_to")

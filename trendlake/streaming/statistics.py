@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.dates import day_start, trending_day
+from trendlake.functions.dates import day_start, trending_day, utc_date
 from trendlake.operators.cleanse import DEFAULT_REGIONS
 from trendlake.schemas import CLEANSED_COLUMNS, VIDEO_STATS_SCHEMA
 from trendlake.streaming.state import first_arrivals
@@ -136,7 +136,7 @@ def late_tolerant_daily_counts(
         .withWatermark("event_time", lateness)
         .groupBy("region", F.window("event_time", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select("region", F.to_date(F.col("w.start")).alias("trending_date"), "rows")
+        .select("region", utc_date(F.col("w.start")).alias("trending_date"), "rows")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
