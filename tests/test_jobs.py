@@ -422,3 +422,16 @@ def test_invalid_utf8_report_matches_python_decoding(spark, data_dir, folder):
             want[f["file_path"]] = text.count("\ufffd") - f["content"].count("\ufffd".encode())
     got = {r.file_path: r.replacement_count for r in files.invalid_utf8_report(spark, path).collect()}
     assert got == want
+
+
+def test_monthly_sketches_merge_into_regional_estimates(spark, small):
+    from trendlake.operators.sketches import merge_sketches, monthly_video_sketches
+
+    stats = spark.read.parquet(f"{small}/video_stats.parquet")
+    merged = {r.region: r.approx_videos for r in merge_sketches(monthly_video_sketches(stats), ["region"]).collect()}
+    exact = dict(_duck(small, f"""WITH s AS (SELECT * FROM video_stats WHERE video_id IS NOT NULL
+        AND regexp_full_match(trending_date, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{2}}')
+        AND try_strptime('20' || substr(trending_date, 1, 2) || '-' || substr(trending_date, 7, 2) || '-' || substr(trending_date, 4, 2), '%Y-%m-%d') IS NOT NULL)
+        SELECT region, count(DISTINCT video_id) FROM s GROUP BY region"""))
+    assert merged.keys() == exact.keys()
+    assert all(abs(merged[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
