@@ -28,7 +28,8 @@ def route_notifications(spark: SparkSession, landing: str, output: str, checkpoi
         unreadable_messages(batch).write.mode("overwrite").parquet(f"{output}/unreadable/batch_id={batch_id}")
 
     q = (
-        messages.writeStream.option("checkpointLocation", checkpoint)
+        messages.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(handle)
         .trigger(availableNow=True)
         .start()

@@ -3,42 +3,38 @@
 Spark's built-in streaming de-duplication keeps whichever row of a key a
 micro-batch happens to see first.  These jobs need the earliest row by a
 time column, also inside one micro-batch, and must never emit a key again
-however late a repeat arrives.  ``applyInPandasWithState`` keeps one small
-flag per key in the state store (checkpointed with the query), and the
-per-key function picks the earliest row of the key's first batch.
+however late a repeat arrives.
+
+A streaming aggregation per key keeps, in the state store, the earliest row
+(``min_by`` over the time column) and the first and last micro-batch times
+that touched the key (``current_timestamp()`` is the batch's timestamp,
+recorded in the offset log, so a replayed batch sees the same value).  In
+update mode a micro-batch outputs the keys it touched; a key is new exactly
+when its first and last batch times are equal.  Everything stays in the JVM
+and the state holds one row per key.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-# Tasks run the per-key function below; ship it by value so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_arrival(columns: list[str], time_col: str):
-    def first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield pdf.loc[[pdf[time_col].idxmin()], columns]
-
-    return first
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """The earliest row (by ``time_col``) of every key, emitted once, ever."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
-    return stream.groupBy(*keys).applyInPandasWithState(
-        _first_arrival(stream.columns, time_col), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    """The earliest row (by ``time_col``) of every key, emitted once, ever.
+
+    The result is a streaming aggregation: write it with output mode
+    ``update`` (for example through ``foreachBatch``).
+    """
+    columns = stream.columns
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(
+            F.min_by(F.struct(*columns), F.col(time_col)).alias("_row"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
+        )
+        .where(F.col("_first_batch") == F.col("_last_batch"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
     )

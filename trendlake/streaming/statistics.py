@@ -68,22 +68,31 @@ def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpo
 
     Keyed state remembers every key already emitted, across micro-batches and
     restarts, so a later arrival is never emitted however late it lands.
-    Within one micro-batch the row with the smallest ``landed_at`` wins.
+    Within one micro-batch the row with the smallest ``landed_at`` wins.  Each
+    micro-batch appends its new keys as its own ``batch_id`` folder of
+    region-partitioned Parquet (a replayed batch rewrites the same folder).
     """
     rows = statistics_stream(spark, landing).where(F.col("video_id").isNotNull())
     firsts = first_arrivals(rows, ["region", "video_id", "trending_date"], "landed_at")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("region").parquet(f"{output}/batch_id={batch_id}")
+
     q = (
-        firsts.writeStream.format("parquet")
-        .option("path", output)
+        firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .partitionBy("region")
-        .outputMode("append")
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
 
 
+def emitted_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """Every row emitted so far by :func:`first_arrival_dedupe`."""
+    return spark.read.parquet(output).select(*STATS_COLUMNS)
+
+
 def regional_engagement_totals(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Keep per-region rows, views, likes and likes per view current.
 
