@@ -5,7 +5,6 @@ import urllib.parse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from trendlake.functions.dates import publish_instant, trending_day, utc_date
 from trendlake.functions.tags import tag_list

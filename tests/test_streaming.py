@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from trendlake.lake import new_run_folder
 from trendlake.schemas import VIDEO_STATS_SCHEMA

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.schemas import CLEANSED_COLUMNS, STATISTICS_MAPPING
+from trendlake.schemas import STATISTICS_MAPPING
 
 DEFAULT_REGIONS = ("ca", "gb", "us")
 
@@ -41,7 +41,3 @@ def filter_regions(df: DataFrame, regions: tuple[str, ...] | list[str] = DEFAULT
 def cleanse_statistics_rows(df: DataFrame, regions: tuple[str, ...] | list[str] = DEFAULT_REGIONS) -> DataFrame:
     """The 17 cleansed columns of the listed regions' rows, values unchanged."""
     return apply_mapping(filter_regions(df, regions))
-
-
-def statistics_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CLEANSED_COLUMNS)

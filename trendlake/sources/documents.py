@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.schemas import CATEGORY_COLUMNS, CATEGORY_ITEM_DDL
+from trendlake.schemas import CATEGORY_ITEM_DDL
 
 _ENVELOPE_DDL = "STRUCT<items: STRING, _corrupt_record: STRING>"
 _ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -124,10 +124,6 @@ def rejected_documents(docs: DataFrame, path_col: str = "file_path", body_col: s
     )
 
 
-def cleansed_categories(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The cleansed category rows (six columns, after ``keep``)."""
-    return document_items(docs, keep).select(*(keep or []), *CATEGORY_COLUMNS)
-
 
 def region_snapshots(docs: DataFrame) -> DataFrame:
     """Per (region, snapshot, id): the smallest title and that item's flag.

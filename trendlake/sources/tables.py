@@ -40,12 +40,3 @@ def category_docs(spark: SparkSession, folder: str, columns: list[str] | None =
 
 def object_events(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     return read_table(spark, folder, "object_events", columns)
-
-
-def register_external(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> str:
-    """Register files at ``path`` as an external catalog table; returns its name."""
-    name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    return name
