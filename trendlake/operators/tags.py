@@ -81,38 +81,67 @@ def _pairs_in(arrays: DataFrame) -> DataFrame:
     return arrays.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
 
 
+PAIR_BLOCKS = 16
+
+
+def _block_pairs(rows: DataFrame, blocks: int = PAIR_BLOCKS) -> DataFrame:
+    """(video_id, tag_a, tag_b) for pairs of tags within each video, without one group per video.
+
+    Each (video, tag) row is hashed into one of ``blocks`` blocks and meets
+    the rows of every other block of the same video under the key
+    (video, lower block, higher block); each join group holds about
+    ``1 / blocks`` of a video's tags per side, so a video with a huge tag set
+    is paired by many tasks.
+    """
+    r = rows.withColumn("blk", F.pmod(F.xxhash64("tag"), F.lit(blocks)).cast("int"))
+    left = r.select(
+        "video_id", F.col("tag").alias("x"), F.col("blk").alias("i"), F.explode(F.sequence("blk", F.lit(blocks - 1))).alias("j")
+    )
+    right = r.select(
+        "video_id", F.col("tag").alias("y"), F.col("blk").alias("j"), F.explode(F.sequence(F.lit(0), "blk")).alias("i")
+    )
+    met = left.join(right, ["video_id", "i", "j"])
+    once = ((F.col("i") < F.col("j")) & (F.col("x") != F.col("y"))) | ((F.col("i") == F.col("j")) & (F.col("x") < F.col("y")))
+    return met.where(once).select("video_id", F.least("x", "y").alias("tag_a"), F.greatest("x", "y").alias("tag_b"))
+
+
 def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET) -> DataFrame:
     """Pairs of distinct tags carried together by at least ``min_videos`` videos.
 
     1. Tags used by fewer than ``min_videos`` videos cannot be in a result
        pair and are dropped (a keyed count joined back by tag).
-    2. Each video's remaining tags form one sorted array.  Videos with at most
-       ``large_tag_set`` tags generate their pairs from the array (bounded per
-       video) and pair counts are a map-side combined aggregate.
-    3. Videos with larger tag sets never enumerate all of their pairs.  Their
+    2. Videos with at most ``large_tag_set`` remaining tags gather them into
+       one sorted array and generate its pairs (bounded per video); pair
+       counts are a map-side combined aggregate.
+    3. Videos with larger tag sets are never gathered into one row.  Their
        share of a pair already seen in an ordinary video is counted by joining
        the pair to the large videos holding its first tag and checking the
-       second tag; a pair seen only in large videos needs both tags in at
-       least ``min_videos`` large videos, and only such tags are paired there.
+       second tag.  A pair seen only in large videos needs both tags in at
+       least ``min_videos`` large videos; only such tags are paired there, by
+       a block-split join that spreads each video over many tasks.
 
     The counts are exact whatever the split.
     """
-    # The distinct (video, tag) rows feed both the tag counts and the
-    # per-video arrays: save them once (a reliable checkpoint in the shared
-    # folder) instead of exploding the statistics twice.
+    # The distinct (video, tag) rows feed the tag counts, the sizes and the
+    # pairs: save them once (a reliable checkpoint in the shared folder)
+    # instead of exploding the statistics several times.
     work_root(df.sparkSession)
     vt = _video_tag_sets(df).checkpoint()
     frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
     kept = vt.join(frequent, "tag", "left_semi")
-    per_video = kept.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    ordinary = per_video.where(F.size("tags") <= large_tag_set)
-    large = per_video.where(F.size("tags") > large_tag_set).select("video_id", F.explode("tags").alias("tag"))
-
-    seen = _pairs_in(ordinary).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_ordinary"))
-    # Whether any video has a large tag set: a keyed count over the saved rows.
     sizes = kept.groupBy("video_id").agg(F.count(F.lit(1)).alias("k"))
-    if sizes.where(F.col("k") > large_tag_set).limit(1).count() == 0:
+    ordinary_ids = sizes.where(F.col("k") <= large_tag_set).select("video_id")
+    per_video = (
+        kept.join(ordinary_ids, "video_id", "left_semi")
+        .groupBy("video_id")
+        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    )
+    seen = _pairs_in(per_video).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_ordinary"))
+    large_ids = sizes.where(F.col("k") > large_tag_set).select("video_id")
+    # Whether any video has a large tag set: one small count.
+    if large_ids.limit(1).count() == 0:
         return seen.where(F.col("n_ordinary") >= min_videos).select("tag_a", "tag_b", F.col("n_ordinary").alias("videos"))
+    large = kept.join(large_ids, "video_id", "left_semi")
     # Large videos' share of pairs seen in ordinary videos.
     first = large.select("video_id", F.col("tag").alias("tag_a"))
     second = large.select("video_id", F.col("tag").alias("tag_b"))
@@ -125,11 +154,8 @@ def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET
     )
     # Pairs only large videos can carry: both tags in at least min_videos of them.
     common = large.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
-    large_arrays = (
-        large.join(common, "tag", "left_semi").groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    )
     large_only = (
-        _pairs_in(large_arrays)
+        _block_pairs(large.join(common, "tag", "left_semi"))
         .groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("n_large_only"))
         .join(seen.select("tag_a", "tag_b"), ["tag_a", "tag_b"], "left_anti")
