@@ -17,10 +17,11 @@ without that limit:
 4. rank = rows of the group in earlier partitions + position inside the
    partition.
 
-The result equals ``row_number()`` over the same total order.  When every
-group is small enough for one task (``max_window_rows``, checked with one
-keyed count whose largest value is read back), the plain window is used,
-which costs less than the extra sampling and checkpoint.
+The result equals ``row_number()`` over the same total order.  The input is
+saved once (reliable checkpoint); when every group is small enough for one
+task (``max_window_rows``, checked with one keyed count whose largest value
+is read back), the plain window is used, which costs less than the range
+sampling and numbering.
 """
 
 from __future__ import annotations
@@ -48,12 +49,15 @@ def rank_within_groups(
     ``order`` should be a total order within a group (add a unique tie-break
     column) for the ranks to be deterministic.
     """
+    spark = df.sparkSession
+    work_root(spark)  # a reliable checkpoint folder must be set
+    # Save the input once, so the size check and the ranking read it instead
+    # of evaluating the upstream plan twice.
+    df = df.checkpoint()
     largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_window_rows:
         w = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
-    spark = df.sparkSession
-    work_root(spark)  # a reliable checkpoint folder must be set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + order
     numbered = (
