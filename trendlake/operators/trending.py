@@ -647,22 +647,47 @@ def category_longevity_by_region(enriched: DataFrame) -> DataFrame:
 
 
 def duplicate_video_days_report(df: DataFrame) -> DataFrame:
-    """Repeated (video_id, trending_date) keys and exact repeated rows per region."""
-    rows = df.where(F.col("video_id").isNotNull())
-    per_key = rows.groupBy("region", "video_id", "trending_date").agg(F.count(F.lit(1)).alias("n"))
+    """Repeated (video_id, trending_date) keys and exact repeated rows per region.
+
+    Keys are counted with a keyed aggregate.  Exact repeats need whole-row
+    comparison, but only rows sharing a key and a 64-bit hash of all columns
+    can be equal: rows are first counted per (key, hash), which moves only
+    keys and hashes, and just the rows of groups with two or more members are
+    compared column by column (nulls equal to nulls).  The candidate groups
+    are small next to the table, so full rows are never shuffled wholesale.
+    """
+    key = ["region", "video_id", "trending_date"]
+    rows = df.where(F.col("video_id").isNotNull()).withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     keys = per_key.groupBy("region").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
     )
-    distinct_rows = rows.distinct().groupBy("region").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return keys.join(distinct_rows, "region").select(
+    same_hash = (
+        rows.groupBy(*key, "_h")
+        .agg(F.count(F.lit(1)).alias("m"))
+        .where(F.col("m") > 1)
+        .select(*[F.col(c).alias(f"_k_{c}") for c in [*key, "_h"]])
+    )
+    # Null-safe: a key may hold a null trending_date.
+    match = F.lit(True)
+    for c in [*key, "_h"]:
+        match = match & rows[c].eqNullSafe(same_hash[f"_k_{c}"])
+    candidates = rows.join(same_hash, match, "left_semi").drop("_h")
+    repeats = (
+        candidates.groupBy(*candidates.columns)
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("region")
+        .agg(F.sum(F.col("c") - 1).alias("exact_repeats"))
+    )
+    return keys.join(repeats, "region", "left").select(
         "region",
         "rows",
         "keys",
         "repeated_keys",
         (F.col("rows") - F.col("keys")).alias("extra_rows"),
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        F.coalesce(F.col("exact_repeats"), F.lit(0)).cast("bigint").alias("exact_repeats"),
     )
 
 
