@@ -435,3 +435,16 @@ def test_monthly_sketches_merge_into_regional_estimates(spark, small):
         SELECT region, count(DISTINCT video_id) FROM s GROUP BY region"""))
     assert merged.keys() == exact.keys()
     assert all(abs(merged[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_rules_on_empty_and_columnless_frames(spark):
+    from trendlake.operators.quality import ColumnCount, RowRule, evaluate_rules
+
+    empty = spark.createDataFrame([], "a string, b bigint")
+    assert [tuple(r) for r in evaluate_rules(empty).collect()] == [("ColumnCount > 0", 2, True, 0)]
+    assert [tuple(r) for r in evaluate_rules(empty, row_count=0).collect()] == [("ColumnCount > 0", 2, True, 0)]
+    no_columns = spark.range(3).select()
+    assert [tuple(r) for r in evaluate_rules(no_columns).collect()] == [("ColumnCount > 0", 0, False, 3)]
+    rows = spark.createDataFrame([("x", 1), (None, 2)], "a string, b bigint")
+    got = {r.rule: (r.observed, r.passed) for r in evaluate_rules(rows, [ColumnCount(">=", 2), RowRule("a_present", F.col("a").isNotNull())]).collect()}
+    assert got == {"ColumnCount >= 2": (2, True), "a_present": (1, False)}
