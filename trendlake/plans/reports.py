@@ -1,9 +1,11 @@
 """Read-only reports over a lake folder's landed tables.
 
 Every function takes a SparkSession and the folder holding the landed tables
-(``video_stats.parquet``, ``category_docs.parquet``, ...) and returns a lazy
-DataFrame; nothing is collected.  Readers select only the columns a report
-needs, so the Parquet scans read nothing else.
+(``video_stats.parquet``, ``category_docs.parquet``, ...) and returns a
+DataFrame.  No data rows are collected; reports that rank within groups
+read back one number (the largest group size) and save their input with a
+reliable checkpoint while building the plan.  Readers select only the
+columns a report needs, so the Parquet scans read nothing else.
 """
 
 from __future__ import annotations
