@@ -163,16 +163,22 @@ def test_tag_components_match_union_find(spark, small):
     assert got == want
 
 
-def test_first_arrival_matches_brute_force(spark, small):
-    import sys
-
-    sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
-    stats = spark.read.parquet(f"{small}/video_stats.parquet").where(F.col("video_id").isNotNull())
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_keeps_the_newest_row_per_key(spark, data_dir, which):
+    folder = f"{data_dir}/{which}"
+    stats = spark.read.parquet(f"{folder}/video_stats.parquet").where(F.col("video_id").isNotNull())
     keys = stats.select("region", "video_id", "trending_date").distinct().count()
-    merged = merges.upsert_daily_statistics(spark, small)
+    merged = merges.upsert_daily_statistics(spark, folder)
     assert merged.count() == keys
     newest = stats.groupBy("region", "video_id", "trending_date").agg(F.max("landed_at").alias("t"))
-    assert merged.join(newest, ["region", "video_id", "trending_date"]).where(F.col("landed_at") != F.col("t")).count() == 0
+    same_key = (
+        merged["region"].eqNullSafe(newest["region"])
+        & merged["video_id"].eqNullSafe(newest["video_id"])
+        & merged["trending_date"].eqNullSafe(newest["trending_date"])
+    )
+    joined = merged.join(newest, same_key)
+    assert joined.count() == keys
+    assert joined.where(F.col("landed_at") != F.col("t")).count() == 0
 
 
 def test_notifications_count_every_record_once(spark, small):

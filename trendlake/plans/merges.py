@@ -3,8 +3,8 @@
 A current table holds one row per key.  Each load is merged in landing
 order: rows with new keys are inserted and stored rows are replaced by newer
 ones.  Only the partitions a load touches are rewritten: the merged rows of
-those regions are checkpointed (cutting the dependency on the files about to
-be replaced) and written back with dynamic partition overwrite.  Applying a
+those partitions are checkpointed (cutting the dependency on the files about
+to be replaced) and written back with dynamic partition overwrite.  Applying a
 load twice leaves the same state.
 """
 
@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.dates import trending_day, utc_date
 from trendlake.lake import Lake, work_root
 from trendlake.operators.categories import current_categories, merge_history, merge_snapshot
 from trendlake.sinks.writers import write_partitioned
@@ -41,16 +42,34 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str] = STATI
     )
 
 
+# The current statistics table is partitioned by region and trending month
+# (yyyyMM as a number, 0 for dates that do not parse).  The month is a
+# function of the key, so a key always lives in one partition.
+CURRENT_PARTITIONS = ["region", "trending_month"]
+
+
+def with_trending_month(df: DataFrame) -> DataFrame:
+    month = F.date_format(trending_day("trending_date"), "yyyyMM").cast("int")
+    return df.withColumn("trending_month", F.coalesce(month, F.lit(0)))
+
+
 def apply_load(spark: SparkSession, path: str, load: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
-    """Merge one load into the region-partitioned current table at ``path``."""
+    """Merge one load into the current table at ``path``.
+
+    Only the (region, month) partitions holding incoming keys are read (a
+    semi-join on the partition columns, which Spark prunes at run time) and
+    rewritten (dynamic partition overwrite); the rest of the table is not
+    touched, so a load of recent days costs what it touches, not the table.
+    """
     work_root(spark)  # a reliable checkpoint folder must be set
-    regions = load.select("region").distinct()
+    incoming = with_trending_month(load)
+    touched = incoming.select(*CURRENT_PARTITIONS).distinct()
     try:
-        current = spark.read.parquet(path).join(regions, "region", "left_semi")
+        current = spark.read.parquet(path).join(touched, CURRENT_PARTITIONS, "left_semi")
     except AnalysisException:  # first load: no table yet
-        current = load.limit(0)
-    merged = merge_latest(current, load, key).checkpoint()
-    write_partitioned(merged, path, ["region"], mode="overwrite_partitions")
+        current = incoming.limit(0)
+    merged = merge_latest(current.select(*incoming.columns), incoming, key).checkpoint()
+    write_partitioned(merged, path, CURRENT_PARTITIONS, mode="overwrite_partitions")
 
 
 def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +80,7 @@ def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = f"{Lake.for_run(spark, 'upsert_daily_statistics').cleansed}/current_statistics"
     stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
-    month = F.date_format("landed_at", "yyyy-MM")
+    month = F.date_format(utc_date("landed_at"), "yyyy-MM")
     # The distinct landing months: a short list that drives the load order.
     months = sorted(r[0] for r in stats.select(month).distinct().collect())
     for m in months + months[-1:]:
@@ -130,7 +149,7 @@ def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
     work_root(spark)
     stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
-    month = F.date_format("landed_at", "yyyy-MM")
+    month = F.date_format(utc_date("landed_at"), "yyyy-MM")
     # The distinct landing months: a short list that drives the load order.
     months = sorted(r[0] for r in stats.select(month).distinct().collect())
     state = video_summaries(stats.limit(0))
