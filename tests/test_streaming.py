@@ -58,3 +58,16 @@ def test_running_totals_after_restarts(spark):
     streams.regional_engagement_totals(spark, landing, output, checkpoint)
     got = {r.region: (r.rows, r.total_views, r.total_likes, r.likes_per_view) for r in spark.read.parquet(output).collect()}
     assert got == {"ca": (3, 40, 3, 3 / 40), "gb": (1, 0, 1, None)}
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    run = new_run_folder(spark, "test_state_partitions")
+    landing, output, checkpoint = f"{run}/landing", f"{run}/out", f"{run}/ck"
+    _land(spark, landing, [_row("ca", "AAAAAAAAAAA", "20.01.03", 5, 9)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.first_arrival_dedupe(spark, landing, output, checkpoint, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import glob
+
+    state_dirs = glob.glob(f"{checkpoint.replace('file:', '')}/state/0/*")
+    assert sorted(int(d.rsplit("/", 1)[1]) for d in state_dirs if d.rsplit("/", 1)[1].isdigit()) == [0, 1, 2]

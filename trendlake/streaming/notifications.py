@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.sources.notifications import object_records, unreadable_messages
-from trendlake.streaming.state import first_arrivals
+from trendlake.streaming.state import first_arrivals, state_partitions
 
 EVENT_SCHEMA = "message_id string, received_at timestamp, body string"
 
 
-def route_notifications(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
+def route_notifications(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, partitions: int | None = None
+) -> None:
     """Object events of every newly delivered message, each message once."""
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(landing)
     messages = first_arrivals(events, ["message_id"], "received_at")
@@ -27,13 +29,14 @@ def route_notifications(spark: SparkSession, landing: str, output: str, checkpoi
         object_records(batch).write.mode("overwrite").parquet(f"{output}/records/batch_id={batch_id}")
         unreadable_messages(batch).write.mode("overwrite").parquet(f"{output}/unreadable/batch_id={batch_id}")
 
-    q = (
-        messages.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            messages.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(handle)
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -16,7 +16,10 @@ and the state holds one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,3 +41,24 @@ def first_arrivals(stream: DataFrame, keys: list[str], time_col: str) -> DataFra
         .where(F.col("_first_batch") == F.col("_last_batch"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query fixes the number of its state-store partitions when it
+    first starts (from ``spark.sql.shuffle.partitions``) and keeps it in its
+    checkpoint; later restarts reuse it.  Wrap ``start()`` in this context to
+    choose it for this query only; ``None`` keeps the session's value.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

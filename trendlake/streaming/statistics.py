@@ -6,7 +6,9 @@ the file source records which files it has read and stateful operators keep
 their state there, so a stopped job restarts where it left off and a replayed
 micro-batch never duplicates output (the file sink commits each batch once).
 Jobs run with ``availableNow``: they process everything landed so far, then
-stop, which suits scheduled incremental runs.
+stop, which suits scheduled incremental runs.  Stateful jobs take
+``partitions``, the number of state partitions fixed at the query's first
+start (see :func:`trendlake.streaming.state.state_partitions`).
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import day_start, trending_day, utc_date
 from trendlake.operators.cleanse import DEFAULT_REGIONS
 from trendlake.schemas import CLEANSED_COLUMNS, VIDEO_STATS_SCHEMA
-from trendlake.streaming.state import first_arrivals
+from trendlake.streaming.state import first_arrivals, state_partitions
 
 STATS_COLUMNS = [f.name for f in VIDEO_STATS_SCHEMA.fields]
 
@@ -63,7 +65,9 @@ def load_incremental(
     _run(q)
 
 
-def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
+def first_arrival_dedupe(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, partitions: int | None = None
+) -> None:
     """Pass on the first arrival of each (region, video_id, trending_date).
 
     Keyed state remembers every key already emitted, across micro-batches and
@@ -78,13 +82,14 @@ def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpo
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("region").parquet(f"{output}/batch_id={batch_id}")
 
-    q = (
-        firsts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            firsts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(append)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
 
 
@@ -93,7 +98,9 @@ def emitted_first_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*STATS_COLUMNS)
 
 
-def regional_engagement_totals(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
+def regional_engagement_totals(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, partitions: int | None = None
+) -> None:
     """Keep per-region rows, views, likes and likes per view current.
 
     A streaming aggregation keyed by region keeps running sums in state; after
@@ -117,18 +124,24 @@ def regional_engagement_totals(spark: SparkSession, landing: str, output: str, c
         )
         out.write.mode("overwrite").parquet(output)
 
-    q = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            totals.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
 
 
 def late_tolerant_daily_counts(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, lateness: str = "7 days"
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    lateness: str = "7 days",
+    partitions: int | None = None,
 ) -> None:
     """Rows per region and trending day, accepting rows up to ``lateness`` late.
 
@@ -152,13 +165,14 @@ def late_tolerant_daily_counts(
         # The folder name carries the batch number as a partition column.
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    q = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        q = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(q)
 
 
