@@ -79,3 +79,23 @@ def test_split_records_short_long_and_no_final_newline():
     assert split_records(b"h1,h2\n1\n1,2,3") == [["h1", "h2"], ["1"], ["1", "2", "3"]]
     assert split_records(b"") == []
     assert split_records(b"a\xffb\n") == [["a\ufffdb"]]
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.text(alphabet=st.sampled_from(list('ab ,"\n\réあ')), max_size=6), min_size=1, max_size=5),
+        min_size=1,
+        max_size=6,
+    ),
+    st.sampled_from(["\n", "\r\n"]),
+)
+def test_split_records_round_trips_csv_writer_output(records, newline):
+    import csv
+    import io
+
+    out = io.StringIO()
+    csv.writer(out, lineterminator=newline).writerows(records)
+    parsed = split_records(out.getvalue().encode("utf-8"))
+    # An empty unquoted field reads as null; the writer leaves empty text unquoted.
+    assert [[f if f is not None else "" for f in r] for r in parsed] == records
