@@ -69,3 +69,17 @@ def test_current_and_history(docs):
         (2, "Cars", "2020-01-01 00:00:00", "2020-02-01 00:00:00"),
         (3, "Pets", "2020-02-01 00:00:00", "None"),
     ]
+
+
+def test_snapshot_changes(docs):
+    from trendlake.operators.categories import snapshot_changes
+
+    rows = snapshot_changes(region_snapshots(docs)).collect()
+    got = sorted((str(r.fetched_at), str(r.previous_fetched_at), r.category_id, r.change, r.previous_title, r.title) for r in rows)
+    assert got == [
+        ("2020-01-01 00:00:00", "None", 1, "added", None, "Film"),
+        ("2020-01-01 00:00:00", "None", 2, "added", None, "Cars"),
+        ("2020-02-01 00:00:00", "2020-01-01 00:00:00", 1, "retitled", "Film", "Films"),
+        ("2020-02-01 00:00:00", "2020-01-01 00:00:00", 2, "removed", "Cars", None),
+        ("2020-02-01 00:00:00", "2020-01-01 00:00:00", 3, "added", None, "Pets"),
+    ]

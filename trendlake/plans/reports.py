@@ -289,6 +289,11 @@ def category_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cat_ops.title_conflicts(document_items(_docs(spark, folder)))
 
 
+def category_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and lookup snapshot: ids added, removed, retitled or reflagged since the previous one."""
+    return cat_ops.snapshot_changes(_snapshots(spark, folder))
+
+
 def unmatched_category_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics category ids that their region's own lookups never define."""
     items = document_items(_docs(spark, folder), keep=["region"])
