@@ -88,6 +88,41 @@ def reconcile_landed_objects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def notification_latency_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and UTC landing day: how late statistics files get their first notification.
+
+    Each landed statistics file (earliest landing per path) is matched with
+    the earliest delivery of a message announcing its creation; the latency is
+    that delivery time minus the landing time, in seconds (negative when the
+    notification came first).  Files never notified count in
+    ``unnotified_files`` and add no latency, so event-driven loads can be
+    sized by how late, and how often never, their trigger comes.  Both sides
+    are keyed aggregates over the object key before a single join.
+    """
+    landed = (
+        tables.stat_files(spark, folder, ["file_path", "landed_at"])
+        .groupBy(F.col("file_path").alias("object_key"))
+        .agg(F.min("landed_at").alias("landed_at"))
+    )
+    notified = notified_objects(tables.object_events(spark, folder))
+    region = F.regexp_extract("object_key", r"(?:^|/)region=([^/]+)/", 1)
+    latency = (F.unix_micros("first_notified_at") - F.unix_micros("landed_at")) / F.lit(1_000_000.0)
+    rows = landed.join(notified, "object_key", "left").select(
+        F.when(region != "", region).alias("region"),
+        utc_date("landed_at").alias("day"),
+        F.col("first_notified_at").isNotNull().alias("notified"),
+        latency.alias("latency_seconds"),
+    )
+    return rows.groupBy("region", "day").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("notified").alias("notified_files"),
+        F.count_if(~F.col("notified")).alias("unnotified_files"),
+        F.avg("latency_seconds").alias("avg_latency_seconds"),
+        F.max("latency_seconds").alias("max_latency_seconds"),
+        F.count_if(F.col("latency_seconds") > 3600).alias("notified_after_hour"),
+    )
+
+
 def announced_documents(events: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(found documents keyed by object_key, missing keys, failed documents).
 
