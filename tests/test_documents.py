@@ -83,3 +83,34 @@ def test_snapshot_changes(docs):
         ("2020-02-01 00:00:00", "2020-01-01 00:00:00", 2, "removed", "Cars", None),
         ("2020-02-01 00:00:00", "2020-01-01 00:00:00", 3, "added", None, "Pets"),
     ]
+
+
+def test_snapshot_changes_odd_rows(spark):
+    from datetime import datetime
+
+    from trendlake.operators.categories import snapshot_changes
+
+    t1, t2, t3 = datetime(2020, 1, 1), datetime(2020, 2, 1), datetime(2020, 3, 1)
+    rows = [
+        ("ca", t1, 1, "Film", True),
+        ("ca", t1, 1, "Animation", True),  # listed twice: the smallest title counts
+        ("ca", t1, 2, "Cars", True),
+        ("ca", t2, 1, "Animation", False),  # flag only
+        ("ca", t3, 1, "Animation", False),
+        ("ca", t3, 2, "Cars", True),  # back after one snapshot without it
+        ("jp", t2, 5, None, None),
+        ("jp", t3, 5, None, None),
+    ]
+    snaps = spark.createDataFrame(rows, "region string, fetched_at timestamp, category_id bigint, title string, assignable boolean")
+    got = sorted(
+        (r.region, r.fetched_at.month, r.previous_fetched_at.month if r.previous_fetched_at else None, r.category_id, r.change)
+        for r in snapshot_changes(snaps).collect()
+    )
+    assert got == [
+        ("ca", 1, None, 1, "added"),
+        ("ca", 1, None, 2, "added"),
+        ("ca", 2, 1, 1, "reflagged"),
+        ("ca", 2, 1, 2, "removed"),
+        ("ca", 3, 2, 2, "added"),
+        ("jp", 2, None, 5, "added"),
+    ]
