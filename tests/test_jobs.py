@@ -454,3 +454,32 @@ def test_rules_on_empty_and_columnless_frames(spark):
     rows = spark.createDataFrame([("x", 1), (None, 2)], "a string, b bigint")
     got = {r.rule: (r.observed, r.passed) for r in evaluate_rules(rows, [ColumnCount(">=", 2), RowRule("a_present", F.col("a").isNotNull())]).collect()}
     assert got == {"ColumnCount >= 2": (2, True), "a_present": (1, False)}
+
+
+def test_engagement_outliers_against_brute_force(spark):
+    import statistics
+
+    from trendlake.operators.trending import engagement_outliers
+
+    schema = "region string, video_id string, category_id bigint, views bigint, likes bigint, ratings_disabled boolean"
+    rows = [("us", f"v{i:02d}", 10, 1000, 10 + i % 3, False) for i in range(30)]
+    rows += [
+        ("us", "hot", 10, 1000, 500, False),
+        ("us", "hot", 10, 400, 1, False),  # an earlier day: the peak row counts
+        ("us", "off", 10, 1000, 0, True),  # ratings disabled: left out
+        ("us", "nul", 10, 1000, None, False),
+        ("us", "zero", 10, 0, 0, False),
+        ("gb", "few", 10, 1000, 900, False),  # a group below the minimum size
+        ("us", None, 10, 1000, 900, False),
+    ]
+    got = {(r.region, r.video_id): r.z_score for r in engagement_outliers(spark.createDataFrame(rows, schema)).collect()}
+    peak = {}
+    for region, vid, cat, views, likes, disabled in rows:
+        if vid is None or views <= 0 or likes is None or disabled:
+            continue
+        peak[(region, vid)] = max(peak.get((region, vid), (0, 0)), (views, likes))
+    ratios = {k: likes / views for k, (views, likes) in peak.items() if k[0] == "us"}
+    mean, sd = statistics.fmean(ratios.values()), statistics.pstdev(ratios.values())
+    want = {k: (r - mean) / sd for k, r in ratios.items() if abs(r - mean) / sd >= 3}
+    assert set(got) == set(want) == {("us", "hot")}
+    assert abs(got[("us", "hot")] - want[("us", "hot")]) < 1e-9

@@ -748,3 +748,50 @@ def channel_category_mix(df: DataFrame) -> DataFrame:
     return per_category.join(totals, ["region", "channel_key"]).select(
         "region", "channel_key", "category_id", "video_days", (F.col("video_days") / F.col("total")).alias("share")
     )
+
+
+# Outliers need this many rated videos in their (region, category) and this
+# many population standard deviations from its mean likes per view.
+OUTLIER_MIN_VIDEOS = 30
+OUTLIER_Z = 3.0
+
+
+def engagement_outliers(df: DataFrame, min_videos: int = OUTLIER_MIN_VIDEOS, z: float = OUTLIER_Z) -> DataFrame:
+    """Videos whose likes per view stand far from their region and category.
+
+    Each (region, video_id) is taken at its peak row (largest views, then
+    likes, then category id) among rows with an id, a category, positive
+    views, non-null likes and ratings enabled (disabled ratings carry 0 likes
+    and would look like outliers).  The mean and population standard deviation
+    of likes per view per (region, category) are partially aggregated before
+    the shuffle, so a category holding most rows is no single task; the
+    one-row-per-group result is joined back to the videos.
+    """
+    rated = df.where(
+        F.col("video_id").isNotNull() & F.col("category_id").isNotNull() & (F.col("views") > 0)
+        & F.col("likes").isNotNull() & ~F.coalesce(F.col("ratings_disabled"), F.lit(False))
+    )
+    peak = rated.groupBy("region", "video_id").agg(F.max(F.struct("views", "likes", "category_id")).alias("p"))
+    videos = peak.select(
+        "region", "video_id", F.col("p.category_id").alias("category_id"), F.col("p.views").alias("views"),
+        F.col("p.likes").alias("likes"), _ratio("p.likes", "p.views").alias("likes_per_view"),
+    )
+    groups = (
+        videos.groupBy("region", "category_id")
+        .agg(
+            F.count(F.lit(1)).alias("category_videos"),
+            F.avg("likes_per_view").alias("category_mean"),
+            F.stddev_pop("likes_per_view").alias("category_stddev"),
+        )
+        .where((F.col("category_videos") >= min_videos) & (F.col("category_stddev") > 0))
+    )
+    score = (F.col("likes_per_view") - F.col("category_mean")) / F.col("category_stddev")
+    return (
+        videos.join(groups, ["region", "category_id"])
+        .withColumn("z_score", score)
+        .where(F.abs(F.col("z_score")) >= z)
+        .select(
+            "region", "category_id", "video_id", "views", "likes", "likes_per_view",
+            "category_videos", "category_mean", "category_stddev", "z_score",
+        )
+    )

@@ -313,6 +313,13 @@ def monthly_category_engagement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def engagement_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos at least three standard deviations from their region and category's likes per view."""
+    return trending.engagement_outliers(
+        _stats(spark, folder, "region", "video_id", "category_id", "views", "likes", "ratings_disabled")
+    )
+
+
 def channel_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each channel's trending video-days per category, per region."""
     return trending.channel_category_mix(
