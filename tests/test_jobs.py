@@ -483,3 +483,45 @@ def test_engagement_outliers_against_brute_force(spark):
     want = {k: (r - mean) / sd for k, r in ratios.items() if abs(r - mean) / sd >= 3}
     assert set(got) == set(want) == {("us", "hot")}
     assert abs(got[("us", "hot")] - want[("us", "hot")]) < 1e-9
+
+
+def test_region_overlap_against_brute_force(spark):
+    from itertools import combinations
+
+    from trendlake.operators.trending import region_overlap
+
+    rows = [
+        ("ca", "aaaaaaaaaaa", "20.01.02"),
+        ("ca", "aaaaaaaaaaa", "20.01.02"),  # repeated row
+        ("us", "aaaaaaaaaaa", "20.03.02"),
+        ("gb", "aaaaaaaaaaa", "20.01.02"),
+        ("ca", "bbbbbbbbbbb", "20.05.02"),
+        ("us", "bbbbbbbbbbb", "20.04.02"),
+        ("us", "bbbbbbbbbbb", "2020-02-01"),  # unparseable day: left out
+        ("us", "ccccccccccc", "20.04.02"),
+        ("ca", "#NAME?", "20.04.02"),  # malformed ids: left out
+        ("us", "#NAME?", "20.04.02"),
+        ("gb", None, "20.04.02"),
+    ]
+    df = spark.createDataFrame(rows, "region string, video_id string, trending_date string")
+    got = {(r.region_a, r.region_b): (r.videos_a, r.videos_b, r.shared_videos, r.first_in_a, r.first_in_b, r.same_day)
+           for r in region_overlap(df).collect()}
+    first = {}
+    for region, vid, day in rows:
+        if vid is None or len(vid) != 11 or "-" in day:
+            continue
+        key = (region, vid)
+        d = (day[:2], day[6:8], day[3:5])  # yy.dd.MM → (yy, MM, dd)
+        first[key] = min(first.get(key, d), d)
+    regions = sorted({r for r, _ in first})
+    vids = {r: {v for rr, v in first if rr == r} for r in regions}
+    want = {}
+    for a, b in combinations(regions, 2):
+        both = vids[a] & vids[b]
+        if both:
+            fa = [first[(a, v)] for v in both]
+            fb = [first[(b, v)] for v in both]
+            want[(a, b)] = (len(vids[a]), len(vids[b]), len(both),
+                            sum(x < y for x, y in zip(fa, fb)), sum(y < x for x, y in zip(fa, fb)),
+                            sum(x == y for x, y in zip(fa, fb)))
+    assert got == want

@@ -795,3 +795,55 @@ def engagement_outliers(df: DataFrame, min_videos: int = OUTLIER_MIN_VIDEOS, z:
             "category_videos", "category_mean", "category_stddev", "z_score",
         )
     )
+
+
+# A well-formed video id: eleven letters, digits, '-' or '_'.
+VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
+
+
+def region_overlap(df: DataFrame) -> DataFrame:
+    """How much each pair of regions shares its trending videos, and who lists them first.
+
+    Rows with a well-formed video id and a parsed day give each (region,
+    video) its first trending day, a keyed aggregate.  A self-join on the
+    video pairs its regions (a < b); a video meets at most one row per other
+    region, so the join grows with the number of regions, never with how
+    often a video or id repeats.  Per pair: videos trending in each region,
+    shared videos, their Jaccard share, and how many shared videos trended
+    first in a, first in b, or on the same day.
+    """
+    firsts = (
+        with_day(df)
+        .where(F.col("video_id").rlike(VIDEO_ID_PATTERN) & F.col("day").isNotNull())
+        .groupBy("region", "video_id")
+        .agg(F.min("day").alias("first"))
+    )
+    a = firsts.select(F.col("region").alias("region_a"), "video_id", F.col("first").alias("first_a"))
+    b = firsts.select(F.col("region").alias("region_b"), "video_id", F.col("first").alias("first_b"))
+    # Pairs with a <= b: the diagonal (a = b) counts each region's videos, so
+    # the sizes come from the same scan and join as the shared counts.
+    pairs = (
+        a.join(b, "video_id")
+        .where(F.col("region_a") <= F.col("region_b"))
+        .groupBy("region_a", "region_b")
+        .agg(
+            F.count(F.lit(1)).alias("shared_videos"),
+            F.count_if(F.col("first_a") < F.col("first_b")).alias("first_in_a"),
+            F.count_if(F.col("first_b") < F.col("first_a")).alias("first_in_b"),
+            F.count_if(F.col("first_a") == F.col("first_b")).alias("same_day"),
+        )
+    )
+    # ``pairs`` has at most one row per pair of regions: windows over it read
+    # each region's size off its diagonal row without another scan.
+    own = F.max(F.when(F.col("region_a") == F.col("region_b"), F.col("shared_videos")))
+    union = F.col("videos_a") + F.col("videos_b") - F.col("shared_videos")
+    return (
+        pairs.withColumn("videos_a", own.over(Window.partitionBy("region_a")))
+        .withColumn("videos_b", own.over(Window.partitionBy("region_b")))
+        .where(F.col("region_a") < F.col("region_b"))
+        .select(
+            "region_a", "region_b", "videos_a", "videos_b", "shared_videos",
+            (F.col("shared_videos") / union).alias("jaccard"),
+            "first_in_a", "first_in_b", "same_day",
+        )
+    )

@@ -220,6 +220,11 @@ def cross_region_videos(spark: SparkSession, folder: str) -> DataFrame:
     return trending.cross_region_videos(_stats(spark, folder, "region", "video_id", "trending_date"))
 
 
+def region_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of regions: shared trending videos, their Jaccard share and which region led."""
+    return trending.region_overlap(_stats(spark, folder, "region", "video_id", "trending_date"))
+
+
 def channel_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Channels ranked per region by trending video-days and videos."""
     return trending.channel_leaderboard(
