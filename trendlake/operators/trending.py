@@ -847,3 +847,37 @@ def region_overlap(df: DataFrame) -> DataFrame:
             "first_in_a", "first_in_b", "same_day",
         )
     )
+
+
+def channel_monthly_momentum(df: DataFrame) -> DataFrame:
+    """Each channel's trending video-days per region and month, against the month before.
+
+    Distinct (region, channel, month, video, day) uses are found first, so a
+    channel holding a large share of rows is split by video over many tasks;
+    per-video day counts then roll up to one row per (region, channel, month).
+    The previous calendar month's row is joined by key (0 when the channel did
+    not trend then); only months in which the channel trends are listed.
+    """
+    uses = (
+        with_day(df)
+        .where(F.col("video_id").isNotNull() & F.col("channel_title").isNotNull() & F.col("day").isNotNull())
+        .select("region", channel_key("channel_title").alias("channel_key"), F.trunc("day", "month").alias("month"), "video_id", "day")
+        .distinct()
+    )
+    monthly = (
+        uses.groupBy("region", "channel_key", "month", "video_id")
+        .agg(F.count(F.lit(1)).alias("days"))
+        .groupBy("region", "channel_key", "month")
+        .agg(F.count(F.lit(1)).alias("videos"), F.sum("days").alias("video_days"))
+    )
+    before = monthly.select(
+        "region", "channel_key", F.add_months("month", 1).alias("month"), F.col("video_days").alias("previous_video_days")
+    )
+    return (
+        monthly.join(before, ["region", "channel_key", "month"], "left")
+        .withColumn("previous_video_days", F.coalesce("previous_video_days", F.lit(0)))
+        .select(
+            "region", "channel_key", "month", "videos", "video_days", "previous_video_days",
+            (F.col("video_days") - F.col("previous_video_days")).alias("video_days_change"),
+        )
+    )

@@ -232,6 +232,11 @@ def channel_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def channel_monthly_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's trending video-days per region and month, with the change from the month before."""
+    return trending.channel_monthly_momentum(_stats(spark, folder, "region", "video_id", "channel_title", "trending_date"))
+
+
 def channel_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Channels spelled several ways that differ only in case or padding."""
     return trending.channel_name_variants(_stats(spark, folder, "channel_title"))
