@@ -881,3 +881,27 @@ def channel_monthly_momentum(df: DataFrame) -> DataFrame:
             (F.col("video_days") - F.col("previous_video_days")).alias("video_days_change"),
         )
     )
+
+
+def category_drift_videos(df: DataFrame) -> DataFrame:
+    """Each change of a video's category between its trending days in a region.
+
+    Rows with a well-formed id, a parsed day and a category give one category
+    per (region, video, day): the smallest listed that day.  A window keyed by
+    (region, video) and ordered by day compares each day with the video's
+    previous day that had a category; its size is the number of days a video
+    trends, however many times its rows repeat.
+    """
+    days = (
+        with_day(df)
+        .where(F.col("video_id").rlike(VIDEO_ID_PATTERN) & F.col("day").isNotNull() & F.col("category_id").isNotNull())
+        .groupBy("region", "video_id", "day")
+        .agg(F.min("category_id").alias("category_id"))
+    )
+    w = Window.partitionBy("region", "video_id").orderBy("day")
+    return (
+        days.withColumn("previous_day", F.lag("day").over(w))
+        .withColumn("previous_category_id", F.lag("category_id").over(w))
+        .where(F.col("previous_category_id") != F.col("category_id"))
+        .select("region", "video_id", "previous_day", "day", "previous_category_id", "category_id")
+    )

@@ -299,6 +299,11 @@ def category_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cat_ops.title_conflicts(document_items(_docs(spark, folder)))
 
 
+def category_drift_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos whose category id changes between trending days in a region, one row per change."""
+    return trending.category_drift_videos(_stats(spark, folder, "region", "video_id", "trending_date", "category_id"))
+
+
 def category_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and lookup snapshot: ids added, removed, retitled or reflagged since the previous one."""
     return cat_ops.snapshot_changes(_snapshots(spark, folder))
