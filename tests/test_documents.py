@@ -1,6 +1,10 @@
 """Category document validation and flattening on small documents built here."""
 
+import datetime as dt
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from trendlake.operators.categories import category_dimension, category_history, current_categories
 from trendlake.sources.documents import document_items, region_snapshots, validate_documents
@@ -114,3 +118,48 @@ def test_snapshot_changes_odd_rows(spark):
         ("ca", 3, 2, 2, "added"),
         ("jp", 2, None, 5, "added"),
     ]
+
+
+def _changes_by_brute_force(rows):
+    """The snapshot changes computed row by row in Python."""
+    snaps = {}
+    for region, t, cid, title, flag in rows:
+        cur = snaps.setdefault(region, {}).setdefault(t, {})
+        if cid not in cur or (title, flag) < cur[cid]:
+            cur[cid] = (title, flag)
+    out = set()
+    for region, by_time in snaps.items():
+        previous, prev_t = {}, None
+        for t in sorted(by_time):
+            now = by_time[t]
+            for cid in now.keys() | previous.keys():
+                if cid not in previous:
+                    change = "added"
+                elif cid not in now:
+                    change = "removed"
+                elif now[cid][0] != previous[cid][0]:
+                    change = "retitled"
+                elif now[cid][1] != previous[cid][1]:
+                    change = "reflagged"
+                else:
+                    continue
+                out.add((region, t, prev_t, cid, change))
+            previous, prev_t = now, t
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["ca", "us"]), st.integers(1, 4), st.integers(1, 4),
+                          st.sampled_from(["Music", "Pets"]), st.booleans()), max_size=24))
+def test_snapshot_changes_match_brute_force(spark, rows):
+    from trendlake.operators.categories import snapshot_changes
+
+    snaps = spark.createDataFrame(
+        [(r, dt.datetime(2020, m, 1), c, title, flag) for r, m, c, title, flag in rows],
+        "region string, fetched_at timestamp, category_id bigint, title string, assignable boolean",
+    )
+    got = {
+        (r.region, r.fetched_at.month, r.previous_fetched_at.month if r.previous_fetched_at else None, r.category_id, r.change)
+        for r in snapshot_changes(snaps).collect()
+    }
+    assert got == _changes_by_brute_force(rows)
