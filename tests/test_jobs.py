@@ -525,3 +525,22 @@ def test_region_overlap_against_brute_force(spark):
                             sum(x < y for x, y in zip(fa, fb)), sum(y < x for x, y in zip(fa, fb)),
                             sum(x == y for x, y in zip(fa, fb)))
     assert got == want
+
+
+def test_channel_monthly_momentum_spellings_and_gaps(spark):
+    from trendlake.operators.trending import channel_monthly_momentum
+
+    rows = [
+        ("us", "aaaaaaaaaaa", " Nightly Cast ", "20.05.01"),
+        ("us", "aaaaaaaaaaa", "NIGHTLY CAST", "20.06.01"),
+        ("us", "aaaaaaaaaaa", "Nightly Cast", "20.06.01"),  # the same video-day under another spelling
+        ("us", "bbbbbbbbbbb", "Nightly Cast", "20.07.01"),
+        ("us", "bbbbbbbbbbb", "Nightly Cast", "20.07.03"),  # March: February had nothing
+        ("us", "ccccccccccc", "Nightly Cast", "2020-04-01"),  # unparseable day: left out
+        ("us", "ccccccccccc", None, "20.08.04"),
+    ]
+    df = spark.createDataFrame(rows, "region string, video_id string, channel_title string, trending_date string")
+    got = sorted((str(r.month), r.videos, r.video_days, r.previous_video_days, r.video_days_change)
+                 for r in channel_monthly_momentum(df).collect())
+    # January: aaaaaaaaaaa on the 5th and 6th, bbbbbbbbbbb on the 7th.
+    assert got == [("2020-01-01", 2, 3, 0, 3), ("2020-03-01", 1, 1, 0, 1)]
