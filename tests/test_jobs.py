@@ -544,3 +544,50 @@ def test_channel_monthly_momentum_spellings_and_gaps(spark):
                  for r in channel_monthly_momentum(df).collect())
     # January: aaaaaaaaaaa on the 5th and 6th, bbbbbbbbbbb on the 7th.
     assert got == [("2020-01-01", 2, 3, 0, 3), ("2020-03-01", 1, 1, 0, 1)]
+
+
+def test_file_notification_latency_on_built_messages(spark):
+    import datetime as dt
+    import json
+
+    from trendlake.plans.notifications import file_notification_latency
+
+    def message(*records):
+        # Made-up notification bodies for the test.
+        return json.dumps({"Records": [
+            {"eventName": name, "eventTime": "2020-06-01T00:00:00.000Z",
+             "s3": {"bucket": {"name": "lake"}, "object": {"key": key, "size": 1, "sequencer": "0"}}}
+            for name, key in records
+        ]})
+
+    t0 = dt.datetime(2020, 6, 1, 10, 0, 0)
+    files = spark.createDataFrame(
+        [
+            ("raw_statistics/region=ca/CA one.csv", t0),
+            ("raw_statistics/region=ca/CA one.csv", t0 + dt.timedelta(hours=5)),  # landed again later
+            ("raw_statistics/region=ca/CAé.csv", t0),
+            ("raw_statistics/region=ca/never.csv", t0),
+            ("raw_statistics/region=us/early.csv", t0),
+            ("loose.txt", t0),
+        ],
+        "file_path string, landed_at timestamp",
+    )
+    events = spark.createDataFrame(
+        [
+            ("m1", t0 + dt.timedelta(seconds=30), message(("ObjectCreated:Put", "raw_statistics/region%3Dca/CA+one.csv"))),
+            ("m1", t0 + dt.timedelta(hours=3), message(("ObjectCreated:Put", "raw_statistics/region%3Dca/CA+one.csv"))),
+            ("m2", t0 + dt.timedelta(hours=2), message(("ObjectRemoved:Delete", "raw_statistics/region%3Dca/never.csv"),
+                                                       ("ObjectCreated:Put", "raw_statistics/region%3Dca/CA%C3%A9.csv"))),
+            ("m3", t0 - dt.timedelta(seconds=10), message(("ObjectCreated:Put", "raw_statistics/region%3Dus/early.csv"))),
+            ("m4", t0, "not json"),
+        ],
+        "message_id string, received_at timestamp, body string",
+    )
+    got = {r.region: (r.files, r.notified_files, r.unnotified_files, r.avg_latency_seconds, r.max_latency_seconds,
+                      r.notified_after_hour)
+           for r in file_notification_latency(files, events).collect()}
+    assert got == {
+        "ca": (3, 2, 1, (30 + 7200) / 2, 7200.0, 1),
+        "us": (1, 1, 0, -10.0, -10.0, 0),
+        None: (1, 0, 1, None, None, 0),
+    }

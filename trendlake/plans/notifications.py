@@ -100,12 +100,19 @@ def notification_latency_by_region(spark: SparkSession, folder: str) -> DataFram
     sized by how late, and how often never, their trigger comes.  Both sides
     are keyed aggregates over the object key before a single join.
     """
-    landed = (
-        tables.stat_files(spark, folder, ["file_path", "landed_at"])
-        .groupBy(F.col("file_path").alias("object_key"))
-        .agg(F.min("landed_at").alias("landed_at"))
+    return file_notification_latency(
+        tables.stat_files(spark, folder, ["file_path", "landed_at"]), tables.object_events(spark, folder)
     )
-    notified = notified_objects(tables.object_events(spark, folder))
+
+
+def file_notification_latency(files: DataFrame, events: DataFrame) -> DataFrame:
+    """Per region and landing day: files, notified and never-notified files and their latency.
+
+    ``files`` rows: file_path, landed_at; ``events``: notification messages
+    (message_id, received_at, body).
+    """
+    landed = files.groupBy(F.col("file_path").alias("object_key")).agg(F.min("landed_at").alias("landed_at"))
+    notified = notified_objects(events)
     region = F.regexp_extract("object_key", r"(?:^|/)region=([^/]+)/", 1)
     latency = (F.unix_micros("first_notified_at") - F.unix_micros("landed_at")) / F.lit(1_000_000.0)
     rows = landed.join(notified, "object_key", "left").select(
