@@ -591,3 +591,26 @@ def test_file_notification_latency_on_built_messages(spark):
         "us": (1, 1, 0, -10.0, -10.0, 0),
         None: (1, 0, 1, None, None, 0),
     }
+
+
+def test_category_drift_skips_unknown_days_and_bad_ids(spark):
+    from trendlake.operators.trending import category_drift_videos
+
+    rows = [
+        ("us", "aaaaaaaaaaa", "20.01.02", 10),
+        ("us", "aaaaaaaaaaa", "20.01.02", 10),  # repeated row
+        ("us", "aaaaaaaaaaa", "20.02.02", None),  # unknown category: compared across
+        ("us", "aaaaaaaaaaa", "20.03.02", 24),
+        ("us", "aaaaaaaaaaa", "20.04.02", 24),
+        ("us", "aaaaaaaaaaa", "20.05.02", 10),
+        ("ca", "aaaaaaaaaaa", "20.05.02", 24),  # another region: its own history
+        ("us", "#NAME?", "20.01.02", 10),
+        ("us", "#NAME?", "20.02.02", 24),
+    ]
+    df = spark.createDataFrame(rows, "region string, video_id string, trending_date string, category_id bigint")
+    got = sorted((r.region, str(r.previous_day), str(r.day), r.previous_category_id, r.category_id)
+                 for r in category_drift_videos(df).collect())
+    assert got == [
+        ("us", "2020-02-01", "2020-02-03", 10, 24),
+        ("us", "2020-02-04", "2020-02-05", 24, 10),
+    ]
