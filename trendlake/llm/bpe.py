@@ -68,13 +68,21 @@ FROM ids JOIN vocabulary USING (token) GROUP BY text
 """
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens of a vocabulary file with their ranks, which are also their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def rank_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Codec:
     """One vocabulary in an in-process database."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        ranks = self.ranks
+        self.ranks = ranks = read_ranks(path)
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -89,7 +97,7 @@ class Codec:
 
     @cached_property
     def library(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return rank_encoding(self.ranks)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = [[w.encode() for w in WORDS.findall(p)] for p in pieces]

@@ -18,7 +18,6 @@ other rows, each with a place of its own.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,8 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from trendlake.llm.bpe import rank_encoding, read_ranks
 from trendlake.llm.texts import PieceCache, from_texts, saved
 
 CAPACITY = 1024
@@ -36,12 +35,10 @@ PIECE = "struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
 
 
 @lru_cache(maxsize=1)
-def pieces_of(tokenizer: str) -> PieceCache:
-    """Ids by a byte-level tokenizer file; the names of special tokens in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = Tokenizer.from_file(tokenizer)
-    model.encode_special_tokens = True
-    return PieceCache(lambda texts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)])
+def pieces_of(vocabulary: str) -> PieceCache:
+    """Ids by a rank file of a byte-level vocabulary; the names of special tokens in a text are ordinary text."""
+    encode = rank_encoding(read_ranks(vocabulary)).encode_ordinary
+    return PieceCache(lambda texts: [np.array(encode(t), "<u4").tobytes() for t in texts])
 
 
 def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -51,10 +48,10 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
     return [(k, start := max(0, end - capacity), end - start, zlib.crc32(ids[4 * start : 4 * end])) for k, end in enumerate(ends)]
 
 
-def cut_texts(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def cut_texts(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: ``docs`` without ``text``, and piece, start, length and ids_crc32."""
     end = np.array([end_id], "<u4").tobytes()
-    compute = lambda texts: [[cut(ids + end, capacity) for ids in pieces_of(tokenizer).ids(texts)]]
+    compute = lambda texts: [[cut(ids + end, capacity) for ids in pieces_of(vocabulary).ids(texts)]]
     return from_texts(docs, compute, f"pieces array<{PIECE}>").select(*docs.drop("text").columns, F.inline("pieces"))
 
 

@@ -60,7 +60,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 1024 tokens."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    return packing.pack(packing.cut_texts(docs, tokenizer_file("byte_bpe_50k.json"), END_ID))
+    return packing.pack(packing.cut_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), END_ID))
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
