@@ -51,7 +51,7 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each document's token pieces stand in sequences of 1024 tokens."""
-    return packing.pack(packing.cut_texts(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"), END_ID))
+    return packing.pack(packing.cut_texts(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"), END_ID))
 
 
 STAGES = [
