@@ -51,6 +51,7 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
 def cut_texts(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: ``docs`` without ``text``, and piece, start, length and ids_crc32."""
     end = np.array([end_id], "<u4").tobytes()
+    docs = docs.drop("piece", "start", "length", "ids_crc32")
     compute = lambda texts: [[cut(ids + end, capacity) for ids in pieces_of(vocabulary).ids(texts)]]
     return from_texts(docs, compute, f"pieces array<{PIECE}>").select(*docs.drop("text").columns, F.inline("pieces"))
 
@@ -99,7 +100,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Ranks are taken within a length and one of several salts, so that a
     length which many pieces share is spread over tasks.
     """
-    pieces = saved(pieces)
+    pieces = saved(pieces.drop("sequence_id", "offset"))
     names = pieces.columns
     salts = 64 + pieces.count() // 10_000_000
     salted = pieces.withColumn("_salt", (F.monotonically_increasing_id() % salts).cast("int"))

@@ -20,7 +20,8 @@ whatever the number of strings.
 
 Everything is column expressions.  Positions are in characters, the end
 exclusive.  Null texts count as empty and have no spans; a repeated row has
-the same spans as the first.
+the same spans as the first.  Columns named ``_known``, ``_strings`` and
+``_spans`` are for this module's use.
 """
 
 from __future__ import annotations
@@ -125,20 +126,20 @@ def band(value: Column) -> Column:
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """Add ``known`` (spans of known forms) and ``strings`` (others, with band and step of probability)."""
+    """Add ``_known`` (spans of known forms) and ``_strings`` (others, with band and step of probability)."""
     text = F.coalesce("text", F.lit(""))
     value = lambda s: s["value"]
     assign = F.filter(matches(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
-    rows = docs.withColumn("known", F.array_sort(F.concat(assign, matches(text, ACCESS, "access"), matches(text, HEX, "hex"))))
+    rows = docs.withColumn("_known", F.array_sort(F.concat(assign, matches(text, ACCESS, "access"), matches(text, HEX, "hex"))))
     mixed = F.filter(matches(text, STRING, "random"), lambda s: value(s).rlike("[0-9]") & value(s).rlike("[A-Za-z]"))
-    apart = F.filter(mixed, lambda s: ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = F.filter(mixed, lambda s: ~F.exists("_known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     step = lambda s: F.least(F.floor(-F.log(randomness(value(s)) + 1e-300) * STEPS_PER_UNIT), F.lit(LAST_STEP)).cast("int")
-    return rows.withColumn("strings", F.transform(apart, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step"))))
+    return rows.withColumn("_strings", F.transform(apart, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step"))))
 
 
 def dismissal_steps(strings: DataFrame, missed: float = MISSED) -> dict[int, int]:
     """Per band of lengths, the first step of probability at which strings are dismissed as not random."""
-    counts = strings.select(F.inline("strings")).groupBy("band", "step").count()
+    counts = strings.select(F.inline("_strings")).groupBy("band", "step").count()
     lower = Window.partitionBy("band").orderBy(F.desc("step"))
     ranked = counts.withColumns({"rank": F.sum("count").over(lower), "all": F.sum("count").over(Window.partitionBy("band"))})
     passed = ranked.where(F.exp(-F.col("step") / STEPS_PER_UNIT) * F.col("all") <= F.lit(missed) * F.col("rank"))
@@ -153,19 +154,19 @@ def all_spans(limits: dict[int, int]) -> Column:
             out = out & ~((s["band"] == length_band) & (s["step"] >= step))
         return out
 
-    return F.array_sort(F.concat("known", F.transform(F.filter("strings", kept), lambda s: s["span"])))
+    return F.array_sort(F.concat("_known", F.transform(F.filter("_strings", kept), lambda s: s["span"])))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``text`` replaced by ``known`` and ``spans``, arrays of (start, rank, end, kind, value)."""
     found = saved(findings(docs).drop("text"))
-    return found.withColumn("spans", all_spans(dismissal_steps(found))).drop("strings")
+    return found.withColumn("spans", all_spans(dismissal_steps(found))).withColumn("known", F.col("_known")).drop("_known", "_strings")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``REDACTED``; overlapping spans are replaced together."""
     found = findings(docs)
-    spans = all_spans(dismissal_steps(found.select("strings")))
+    spans = all_spans(dismissal_steps(found.select("_strings")))
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring("text", (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))

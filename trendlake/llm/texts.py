@@ -45,9 +45,12 @@ def parts(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
 
 
 def from_texts(df: DataFrame, compute: Callable[[list[str | None]], list], fields: str, text: str = "text") -> DataFrame:
-    """Replace the column ``text`` by ``fields``, whose values ``compute`` gives for a list of texts, one list per field."""
-    kept = [c for c in df.columns if c != text]
+    """Replace the column ``text`` by ``fields``, whose values ``compute`` gives for a list of texts, one list per field.
+
+    Columns of ``df`` with the name of a new field are replaced too.
+    """
     new = T.StructType.fromDDL(fields)
+    kept = [c for c in df.columns if c != text and c not in new.names]
     kinds = [to_arrow_type(f.dataType) for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
