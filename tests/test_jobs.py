@@ -87,7 +87,7 @@ def test_parse_statistics_files_splits_valid_and_quarantined(spark, small):
     from trendlake.sources.tables import stat_files
 
     parsed = files.parse_statistics_files(spark, small)
-    bad = files.quarantine(stat_files(spark, small))
+    bad = files.quarantined(files.checked_records(stat_files(spark, small)))
     total = files.checked_records(stat_files(spark, small)).count()
     assert parsed.count() + bad.count() == total
     assert bad.where(~F.col("reason").rlike("^(field_count|not_integer|not_boolean)")).count() == 0

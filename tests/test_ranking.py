@@ -11,7 +11,7 @@ def test_ranks_equal_row_number_with_a_hot_group(spark):
     cold = [(f"g{j}", j % 5, j) for j in range(40)]
     df = spark.createDataFrame(hot + cold + [(None, 1, 99999)], "g string, v int, id int")
     order = [F.desc("v"), F.asc("id")]
-    got = rank_within_groups(df, ["g"], order, partitions=8, max_window_rows=0)
+    got = rank_within_groups(df, ["g"], order, partitions=8)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     def key(r):
         return (r.g or "", r.id)
@@ -25,7 +25,7 @@ def test_hot_group_spans_several_partitions(spark):
         df.repartitionByRange(8, "g", "v").select(F.spark_partition_id().alias("p")).distinct().count()
     )
     assert spread > 1
-    ranks = [r["rank"] for r in rank_within_groups(df, ["g"], [F.asc("v")], partitions=8, max_window_rows=0).orderBy("v").collect()]
+    ranks = [r["rank"] for r in rank_within_groups(df, ["g"], [F.asc("v")], partitions=8).orderBy("v").collect()]
     assert ranks == list(range(1, 5001))
 
 
@@ -33,5 +33,5 @@ def test_small_groups_use_the_window_path_with_the_same_ranks(spark):
     df = spark.createDataFrame([(f"g{i % 7}", i % 13, i) for i in range(500)], "g string, v int, id int")
     order = [F.desc("v"), F.asc("id")]
     via_window = {(r.g, r.id): r["rank"] for r in rank_within_groups(df, ["g"], order).collect()}
-    via_ranges = {(r.g, r.id): r["rank"] for r in rank_within_groups(df, ["g"], order, partitions=4, max_window_rows=0).collect()}
+    via_ranges = {(r.g, r.id): r["rank"] for r in rank_within_groups(df, ["g"], order, partitions=4).collect()}
     assert via_window == via_ranges

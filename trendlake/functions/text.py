@@ -14,7 +14,7 @@ OUTER_SPACE = (
 )
 
 # A valid video id: 11 characters of the URL-safe base64 alphabet.
-VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
+VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}\z"
 
 
 def _col(c: Column | str) -> Column:

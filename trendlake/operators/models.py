@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.trending import video_days
 
-HELD_OUT = r"[A-M]$"
+HELD_OUT = r"[A-M]\z"
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -45,9 +45,9 @@ def _prefixed(words: Column, prefix: str) -> Column:
 def example_terms(df: DataFrame, fields: tuple[str, ...] = TEXT_FIELDS) -> DataFrame:
     """Distinct (region, video_id, term) over the example's text fields.
 
-    Terms are lower-cased words of two or more letters or digits, prefixed by
-    the field they come from, so a word that marks a category in tags keeps
-    its own statistics instead of being diluted by the same word in prose.
+    Terms are lower-cased words of two or more letters or digits.  Words of
+    titles and tags are pooled; those of descriptions have a prefix of their
+    own, so prose doesn't dilute what a word says in a title or tag.
     """
     words = [_prefixed(F.split(F.lower(F.col(f)), TOKEN_SPLIT), f[0] + ":") for f in fields]
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import publish_instant, trending_day, utc_date
-from trendlake.functions.text import channel_key
+from trendlake.functions.text import VIDEO_ID_PATTERN, channel_key
 from trendlake.operators.ranking import rank_within_groups
 
 _LONG_MAX = 9223372036854775807
@@ -798,7 +798,6 @@ def engagement_outliers(df: DataFrame, min_videos: int = OUTLIER_MIN_VIDEOS, z:
 
 
 # A well-formed video id: eleven letters, digits, '-' or '_'.
-VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
 
 
 def region_overlap(df: DataFrame) -> DataFrame:

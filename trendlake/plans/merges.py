@@ -10,12 +10,16 @@ load twice leaves the same state.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.functions.dates import trending_day, utc_date
-from trendlake.lake import Lake, work_root
+from trendlake.lake import Lake, new_run_folder, work_root
 from trendlake.operators.categories import current_categories, merge_history, merge_snapshot
 from trendlake.sinks.writers import write_partitioned
 from trendlake.sources import tables
@@ -56,22 +60,35 @@ def with_trending_month(df: DataFrame) -> DataFrame:
 def apply_load(spark: SparkSession, path: str, load: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
     """Merge one load into the current table at ``path``.
 
-    Only the (region, month) partitions holding incoming keys are read (a
-    semi-join on the partition columns, which Spark prunes at run time) and
+    Only the (region, month) partitions holding incoming keys are read and
     rewritten (dynamic partition overwrite); the rest of the table is not
     touched, so a load of recent days costs what it touches, not the table.
     """
     work_root(spark)  # a reliable checkpoint folder must be set
     incoming = with_trending_month(load)
-    touched = incoming.select(*CURRENT_PARTITIONS).distinct()
+    # One row per region and trending month of the load: a short list.
+    touched = incoming.groupBy("region").agg(F.collect_set("trending_month").alias("months")).collect()
+    held = reduce(or_, ((F.col("region") == r.region) & F.col("trending_month").isin(r.months) for r in touched), F.lit(False))
     try:
-        current = spark.read.parquet(path).join(touched, CURRENT_PARTITIONS, "left_semi")
-    except AnalysisException:  # first load: no table yet
-        current = incoming.limit(0)
+        current = spark.read.parquet(path).where(held)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current = incoming.limit(0)  # first load: no table yet
     merged = merge_latest(current.select(*incoming.columns), incoming, key).checkpoint()
     write_partitioned(merged, path, CURRENT_PARTITIONS, mode="overwrite_partitions")
 
 
+def by_landing_month(spark: SparkSession, stats: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``stats`` written once by landing month (yyyyMM), so a load reads its own rows only; and the months in order."""
+    path = f"{new_run_folder(spark, 'loads')}/by_month"
+    month = F.date_format(utc_date("landed_at"), "yyyyMM").cast("int")
+    write_partitioned(stats.withColumn("landing_month", month), path, ["landing_month"], mode="overwrite")
+    schema = T.StructType([*stats.schema, T.StructField("landing_month", T.IntegerType())])
+    loads = spark.read.schema(schema).parquet(path)
+    return loads, sorted(r[0] for r in loads.select("landing_month").distinct().collect())
+
+
 def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed statistics, month of landing by month, into a current table.
 
@@ -80,11 +97,9 @@ def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = f"{Lake.for_run(spark, 'upsert_daily_statistics').cleansed}/current_statistics"
     stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
-    month = F.date_format(utc_date("landed_at"), "yyyy-MM")
-    # The distinct landing months: a short list that drives the load order.
-    months = sorted(r[0] for r in stats.select(month).distinct().collect())
+    loads, months = by_landing_month(spark, stats)
     for m in months + months[-1:]:
-        apply_load(spark, path, stats.where(month == m))
+        apply_load(spark, path, loads.where(F.col("landing_month") == m).drop("landing_month"))
     return spark.read.parquet(path).select(*stats.columns)
 
 
@@ -149,12 +164,10 @@ def video_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
     work_root(spark)
     stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
-    month = F.date_format(utc_date("landed_at"), "yyyy-MM")
-    # The distinct landing months: a short list that drives the load order.
-    months = sorted(r[0] for r in stats.select(month).distinct().collect())
+    loads, months = by_landing_month(spark, stats)
     state = video_summaries(stats.limit(0))
     for m in months + months[-1:]:
-        state = merge_video_summaries(state, video_summaries(stats.where(month == m))).checkpoint()
+        state = merge_video_summaries(state, video_summaries(loads.where(F.col("landing_month") == m).drop("landing_month"))).checkpoint()
     path = f"{Lake.for_run(spark, 'video_dimension').cleansed}/video_dimension"
     dimension_rows(state).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

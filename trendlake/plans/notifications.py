@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import utc_date
 from trendlake.lake import Lake
-from trendlake.plans.jobs import LOG_EXAMPLES
 from trendlake.schemas import CATEGORY_COLUMNS, NOTIFICATION_DDL
 from trendlake.sinks.writers import write_table
 from trendlake.sources import tables
@@ -160,15 +159,11 @@ def cleanse_notified_documents(
     items = document_items(found, keep=["object_key"], path_col="object_key").select("object_key", *CATEGORY_COLUMNS)
     name = write_table(spark, items, path, database, table, mode=mode)
     report_root = f"{path}_reports"
+    failed = failed.checkpoint()
     failed.write.mode("append").parquet(f"{report_root}/failed")
     missing.write.mode("append").parquet(f"{report_root}/missing")
-    failures = spark.read.parquet(f"{report_root}/failed")
-    total = failures.count()
-    if total:
-        # The report table holds every failure; the log names a few.
-        log.warning("%d announced objects failed; listed in %s/failed", total, report_root)
-        for r in failures.orderBy("bucket", "object_key").take(LOG_EXAMPLES):
-            log.warning("object %s/%s failed: %s", r.bucket, r.object_key, r.reason)
+    for r in failed.toLocalIterator():  # this batch's failures, one partition at a time
+        log.warning("object %s/%s failed: %s", r.bucket, r.object_key, r.reason)
     files = spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct()
     return {"statusCode": 200, "table": name, "files": files}
 

@@ -69,7 +69,7 @@ def write_table(
         part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{path}'")
     if partition_by:
-        spark.catalog.recoverPartitions(f"{database}.{table}")
+        spark.sql(f"MSCK REPAIR TABLE {database}.{table} SYNC PARTITIONS")
     spark.catalog.refreshTable(f"{database}.{table}")
     return f"{database}.{table}"
 

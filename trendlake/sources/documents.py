@@ -21,6 +21,8 @@ per-row JSON expressions: no shuffle, no Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +42,20 @@ def _status(path: Column, body: Column) -> tuple[Column, Column, Column, Column]
         & trimmed.endswith("}")
         & env.isNotNull()
         & env["_corrupt_record"].isNull()
+        # Two objects, or one with more text behind it, aren't one document.
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+        & F.try_parse_json(body).isNotNull()
     )
-    # Each element of items as its own JSON text; null unless items is an array.
-    elements = F.when(F.ltrim(env["items"]).startswith("["), F.from_json(env["items"], "ARRAY<STRING>"))
+    # Each element of items as its own JSON text; null unless items is an array
+    # (a string may look like one).
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.items", "variant"))
+    elements = F.when(kind.startswith("ARRAY"), F.from_json(env["items"], "ARRAY<STRING>"))
     # An id is good when it is a JSON string of ASCII digits that fits a bigint:
     # a JSON number parses as BIGINT while a quoted one does not.
     good_id = F.transform(
         elements,
         lambda e: F.coalesce(
-            F.get_json_object(e, "$.id").rlike(r"^[0-9]+$")
+            F.get_json_object(e, "$.id").rlike(r"^[0-9]+\z")
             & F.from_json(e, "STRUCT<id: BIGINT>")["id"].isNull()
             & F.get_json_object(e, "$.id").try_cast("bigint").isNotNull(),
             F.lit(False),
@@ -128,13 +135,14 @@ def rejected_documents(docs: DataFrame, path_col: str = "file_path", body_col: s
 def region_snapshots(docs: DataFrame) -> DataFrame:
     """Per (region, snapshot, id): the smallest title and that item's flag.
 
-    A snapshot is one ``ok`` document with at least one item, taken at its
-    ``fetched_at`` for its ``region``.  When a document lists an id twice its
+    A snapshot is all ``ok`` documents of a ``region`` with one ``fetched_at``,
+    and has at least one item.  When it lists an id twice its
     smallest title (binary order) counts, with the assignable flag of the item
     carrying that title.
     """
     items = document_items(docs, keep=["file_path", "region", "fetched_at"])
-    return items.groupBy("region", "file_path", "fetched_at", F.col("id").alias("category_id")).agg(
+    return items.groupBy("region", "fetched_at", F.col("id").alias("category_id")).agg(
+        F.min("file_path").alias("file_path"),
         F.min_by(F.struct("snippet_title", "snippet_assignable"), F.struct("snippet_title", F.col("snippet_assignable").cast("int"))).alias("v")
     ).select(
         "region",
@@ -160,5 +168,11 @@ def read_landed_documents(spark, root: str, glob: str = "*.json", prefix: str =
         .option("pathGlobFilter", glob)
         .text(base, wholetext=True)
     )
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + base.lstrip("/") + "/", ""))
-    return raw.select(F.concat(F.lit(prefix), path).alias("file_path"), F.col("value").alias("body"))
+    return raw.select(F.concat(F.lit(prefix), relative_path(base)).alias("file_path"), F.col("value").alias("body"))
+
+
+def relative_path(root: str) -> Column:
+    """Path below ``root`` of the file a row was read from, with its name as it is (``+`` stays ``+``)."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", root).strip("/") + "/"
+    return F.substr(path, F.position(F.lit(below), path) + len(below))

@@ -1,6 +1,6 @@
 """Cleansing category documents as they land.
 
-The landing folder holds one JSON document per file, in dated sub-folders.
+The landing folder holds one JSON document per file, in folders of any depth.
 A file stream reads each new file whole; every micro-batch is cleansed by the
 same transform as the batch job and written into its own ``batch_id``
 folder, overwriting it, so a replayed batch replaces its own output instead
@@ -15,22 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.schemas import CATEGORY_COLUMNS
-from trendlake.sources.documents import document_items, rejected_documents
+from trendlake.sources.documents import document_items, rejected_documents, relative_path
 
 REFERENCE_PREFIX = "raw_statistics_reference_data/"
 
 
 def document_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """(file_path, body) of each ``*.json`` file landing below ``landing/<folder>/``.
+    """(file_path, body) of each ``*.json`` file landing at any depth below ``landing``.
 
     ``file_path`` is the file's path relative to the landing root, under the
     reference-data prefix, as the landed objects are named.
     """
     root = landing.rstrip("/")
-    raw = spark.readStream.format("text").option("wholetext", "true").load(f"{root}/*/*.json")
-    uri = F.col("_metadata.file_path")
-    rel = F.regexp_extract(uri, r"([^/]+/[^/]+)$", 1)
-    return raw.select(F.concat(F.lit(REFERENCE_PREFIX), F.url_decode(rel)).alias("file_path"), F.col("value").alias("body"))
+    raw = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+    return raw.select(F.concat(F.lit(REFERENCE_PREFIX), relative_path(root)).alias("file_path"), F.col("value").alias("body"))
 
 
 def cleanse_on_arrival(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
