@@ -38,6 +38,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORDS = regex.compile(PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 LONGEST = 256
 DECODED_AT_ONCE = 500_000
+KEPT_WORDS = 500_000
 
 ENCODE_SQL = """
 WITH RECURSIVE state(step, word, pos, token, stop) AS (
@@ -88,6 +89,7 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._fill("merges", dict(zip(("first", "second", "merged"), np.array(merges, dtype=np.int32).T, strict=True)))
         self._fill("vocabulary", {"token": np.array(list(ranks.values()), dtype=np.int32), "hex": [t.hex() for t in ranks]})
+        self.words: dict[bytes, bytes] = {}  # ids of words seen, which come with ever new punctuation
         self.cache = PieceCache(self.encode_pieces)
 
     def _fill(self, name: str, columns: dict) -> None:
@@ -101,9 +103,11 @@ class Codec:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = [[w.encode() for w in WORDS.findall(p)] for p in pieces]
-        ids: dict[bytes, bytes] = {}
+        ids = self.words
+        if len(ids) > KEPT_WORDS:
+            ids.clear()
         contract = []
-        for word in sorted(set().union(*split)):
+        for word in sorted(set().union(*split) - ids.keys()):
             if word in self.ranks:
                 ids[word] = self.ranks[word].to_bytes(4, "little")
             elif len(word) > LONGEST:
