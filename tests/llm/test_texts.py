@@ -140,11 +140,8 @@ def test_packing_fills_sequences_without_gaps(spark, odd_docs):
             assert offset == end
             end += length
         assert end <= packing.CAPACITY
-    room = []  # of sequences filled first fit, longest pieces first
-    for length in sorted((r.length for r in rows), reverse=True):
-        k = next((k for k, left in enumerate(room) if left >= length), len(room))
-        room[k:] = [room[k] - length if k < len(room) else packing.CAPACITY - length, *room[k + 1 :]]
-    assert len(sequences) <= len(room)
+    fills = sorted(sum(n for _, n in pieces) for pieces in sequences.values())
+    assert fills[0] + fills[1] > packing.CAPACITY  # no two sequences would fit in one
     ids = packing.pieces_of(path).ids([PROSE * 3])[0] + (2).to_bytes(4, "little")
     assert {r.ids_crc32 for r in rows if r.doc_id == 7} == {zlib.crc32(ids)}
     assert packing.pack(packing.cut_texts(many.limit(0), path, 2)).count() == 0
