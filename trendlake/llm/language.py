@@ -23,7 +23,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.texts import from_texts, saved
+from trendlake.llm.texts import from_texts, labelled_texts, saved
 
 TEXT_WEIGHT = 0.1  # neighbouring trigrams overlap, so each counts as a fraction of independent evidence
 PULL = 5.0  # pages' worth of trust in the wider group
@@ -60,8 +60,8 @@ class TrigramModel:
 
 def fit(docs: DataFrame, sample: int = 2_000, longest: int = 20_000) -> TrigramModel:
     """Train on rows of ``docs`` (doc_id, text, lang) with a language."""
-    rows = docs.where(F.col("lang").isNotNull() & (F.length("text") <= longest))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "lang").collect()
+    rows = labelled_texts(docs.select("doc_id", "text"), docs, "lang", sample, longest)
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("lang")).orderBy("doc_id").collect()  # one row per id
     return TrigramModel([(r.text, r.lang) for r in rows])
 
 

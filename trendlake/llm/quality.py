@@ -21,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.llm.texts import from_texts, labelled_texts
 
@@ -156,8 +157,9 @@ def described(texts: list[str | None]) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20_000) -> AdditiveModel:
     """Train on texts of ``docs`` (doc_id, text) labelled 0 or 1 in ``labels`` (doc_id and ``label``)."""
-    rows = labelled_texts(docs.select("doc_id", "text"), labels, label, sample).select("text", "label")
-    rows = from_texts(rows, lambda texts: [[describe(t) for t in texts]], "features array<double>").collect()
+    rows = labelled_texts(docs.select("doc_id", "text"), labels, label, sample)
+    rows = from_texts(rows, lambda texts: [[describe(t) for t in texts]], "features array<double>")
+    rows = rows.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"), F.min("features").alias("features")).collect()  # one row per id
     rows.sort()
     return train(np.array([r.features for r in rows]).reshape(len(rows), -1), np.array([r.label for r in rows]))
 

@@ -73,13 +73,15 @@ def keep_texts(df: DataFrame, keep: Callable[[list[str | None]], list[bool]], te
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, sample: int, longest: int | None = None) -> DataFrame:
-    """Rows of ``docs`` with their label, for at most ``sample`` ids chosen by hash.
+    """Rows of ``docs`` with their ``label``, for at most ``sample`` ids chosen by hash.
 
-    Rows without a label, and texts of over ``longest`` characters, are left out.
+    Ids without a label, and texts of over ``longest`` characters, are left
+    out.  An id with several labels gets the smallest.  Only ids and labels
+    are sorted, so the choice costs the same however long the texts are.
     """
-    chosen = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
-    found = docs.join(F.broadcast(chosen), "doc_id")  # at most ``sample`` rows of two numbers
+    chosen = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    found = docs.join(F.broadcast(chosen), "doc_id")  # at most ``sample`` rows of an id and a label
     return found.where(F.coalesce(F.length("text"), F.lit(0)) <= longest) if longest else found
 
 

@@ -23,6 +23,7 @@ from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.llm.texts import from_texts, labelled_texts
 
@@ -121,7 +122,8 @@ def _logistic(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, ridge: f
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 4_000, longest: int = 20_000) -> NgramModel:
     """Train on texts of ``docs`` (doc_id, text) labelled 0 or 1 in ``labels`` (doc_id and ``label``)."""
-    rows = labelled_texts(docs.select("doc_id", "text"), labels, label, sample, longest).select("text", "label").collect()
+    rows = labelled_texts(docs.select("doc_id", "text"), labels, label, sample, longest)
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").cast("int").alias("label")).collect()  # one row per id
     rows.sort(key=lambda r: (r.label, r.text or ""))
     return train([r.text for r in rows], [r.label for r in rows])
 
