@@ -272,14 +272,14 @@ def test_parsed_statistics_match_python_csv(spark, data_dir, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("large_tag_set", [0, 3, 10])
-def test_tag_pairs_exact_when_videos_count_as_large(spark, data_dir, large_tag_set):
+@pytest.mark.parametrize(("large_tag_set", "slice_videos"), [(0, 10_000), (3, 10_000), (3, 2), (10, 3)])
+def test_tag_pairs_exact_when_videos_count_as_large(spark, data_dir, large_tag_set, slice_videos):
     import compare
     from trendlake.operators.tags import tag_pairs
     from trendlake.plans import sql as reference_sql
 
     path = f"{data_dir}/sf0.01"
-    got = compare.spark_rows(tag_pairs(spark.read.parquet(f"{path}/video_stats.parquet"), 5, large_tag_set))
+    got = compare.spark_rows(tag_pairs(spark.read.parquet(f"{path}/video_stats.parquet"), 5, large_tag_set, slice_videos))
     want = compare.duckdb_rows(path, reference_sql.reference_sql("tag_cooccurrence_pairs"))
     assert compare.diff(got, want) is None, compare.diff(got, want)
 
@@ -365,6 +365,17 @@ def test_write_time_observations_match_the_profile(spark, small):
         assert observed[f"{r.column_name}__max"] == r.max_value
 
 
+def test_profile_of_null_and_repeated_values(spark):
+    from trendlake.operators.quality import column_profile
+
+    table = spark.createDataFrame([("b", None, 10, True), ("B", None, 9, None), ("b", None, 10, False)], "a string, b string, c long, d boolean")
+    got = {tuple(r) for r in column_profile(table).collect()}
+    assert got == {("a", 3, 0, 2, "B", "b"), ("b", 3, 3, 0, None, None), ("c", 3, 0, 2, "9", "10"), ("d", 3, 1, 2, "false", "true")}
+    assert {tuple(r)[1:] for r in column_profile(table.limit(0)).collect()} == {(0, 0, 0, None, None)}
+    plan = column_profile(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Sort [number#")  # one row per column, never the values
+
+
 def test_category_prediction_beats_majority_on_held_out_videos(spark, data_dir):
     path = f"{data_dir}/sf0.1"
     stats = spark.read.parquet(f"{path}/video_stats.parquet")

@@ -56,7 +56,7 @@ def test_running_totals_after_restarts(spark):
     streams.regional_engagement_totals(spark, landing, output, checkpoint)
     _land(spark, landing, [_row("ca", "AAAAAAAAAAA", "20.01.04", 30, 10), _row("gb", "CCCCCCCCCCC", "20.01.04", 0, 10)])
     streams.regional_engagement_totals(spark, landing, output, checkpoint)
-    got = {r.region: (r.rows, r.total_views, r.total_likes, r.likes_per_view) for r in spark.read.parquet(output).collect()}
+    got = {r.region: (r.rows, r.total_views, r.total_likes, r.likes_per_view) for r in streams.current_regional_totals(spark, output).collect()}
     assert got == {"ca": (3, 40, 3, 3 / 40), "gb": (1, 0, 1, None)}
 
 
@@ -65,9 +65,32 @@ def test_state_partitions_apply_to_the_query_only(spark):
     landing, output, checkpoint = f"{run}/landing", f"{run}/out", f"{run}/ck"
     _land(spark, landing, [_row("ca", "AAAAAAAAAAA", "20.01.03", 5, 9)])
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    streams.first_arrival_dedupe(spark, landing, output, checkpoint, partitions=3)
+    streams.regional_engagement_totals(spark, landing, output, checkpoint, partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     import glob
 
     state_dirs = glob.glob(f"{checkpoint.replace('file:', '')}/state/0/*")
     assert sorted(int(d.rsplit("/", 1)[1]) for d in state_dirs if d.rsplit("/", 1)[1].isdigit()) == [0, 1, 2]
+
+
+def test_replayed_batch_emits_the_same_first_arrivals(spark):
+    import glob
+    import os
+
+    run = new_run_folder(spark, "test_replay")
+    landing, output, checkpoint = f"{run}/landing", f"{run}/out", f"{run}/ck"
+    _land(spark, landing, [_row("ca", "AAAAAAAAAAA", "20.01.03", 5, 9), _row("ca", "FFFFFFFFFFF", None, 4, 9)])
+    streams.first_arrival_dedupe(spark, landing, output, checkpoint)
+    _land(spark, landing, [_row("ca", "AAAAAAAAAAA", "20.01.03", 7, 1), _row("ca", "FFFFFFFFFFF", None, 6, 10), _row("us", "CCCCCCCCCCC", "20.02.03", 2, 10)])
+    streams.first_arrival_dedupe(spark, landing, output, checkpoint)
+    want = [("ca", "AAAAAAAAAAA", 5), ("ca", "FFFFFFFFFFF", 4), ("us", "CCCCCCCCCCC", 2)]
+    rows = lambda: sorted((r.region, r.video_id, r.views) for r in streams.emitted_first_arrivals(spark, output).collect())
+    assert rows() == want
+    # Without its commit mark the last batch runs again, as after a stop.
+    commits = glob.glob(f"{checkpoint.removeprefix('file:')}/commits/*1")
+    assert commits
+    for path in commits + glob.glob(f"{checkpoint.removeprefix('file:')}/commits/.1.crc"):
+        os.remove(path)
+    streams.first_arrival_dedupe(spark, landing, output, checkpoint)
+    assert rows() == want
+    assert not os.path.exists(f"{checkpoint.removeprefix('file:')}/state")

@@ -82,6 +82,7 @@ def _pairs_in(arrays: DataFrame) -> DataFrame:
 
 
 PAIR_BLOCKS = 16
+SLICE_VIDEOS = 10_000
 
 
 def _block_pairs(rows: DataFrame, blocks: int = PAIR_BLOCKS) -> DataFrame:
@@ -105,7 +106,9 @@ def _block_pairs(rows: DataFrame, blocks: int = PAIR_BLOCKS) -> DataFrame:
     return met.where(once).select("video_id", F.least("x", "y").alias("tag_a"), F.greatest("x", "y").alias("tag_b"))
 
 
-def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET) -> DataFrame:
+def tag_pairs(
+    df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET, slice_videos: int = SLICE_VIDEOS
+) -> DataFrame:
     """Pairs of distinct tags carried together by at least ``min_videos`` videos.
 
     1. Tags used by fewer than ``min_videos`` videos cannot be in a result
@@ -142,12 +145,16 @@ def tag_pairs(df: DataFrame, min_videos: int, large_tag_set: int = LARGE_TAG_SET
     if large_ids.limit(1).count() == 0:
         return seen.where(F.col("n_ordinary") >= min_videos).select("tag_a", "tag_b", F.col("n_ordinary").alias("videos"))
     large = kept.join(large_ids, "video_id", "left_semi")
-    # Large videos' share of pairs seen in ordinary videos.
-    first = large.select("video_id", F.col("tag").alias("tag_a"))
+    # Large videos' share of pairs seen in ordinary videos.  A tag that many
+    # large videos hold is dealt by video into slices of about SLICE_VIDEOS.
+    slices = large.groupBy(F.col("tag").alias("tag_a")).agg(F.ceil(F.count(F.lit(1)) / slice_videos).cast("int").alias("slices"))
+    first = large.select("video_id", F.col("tag").alias("tag_a")).join(slices, "tag_a")
+    first = first.select("video_id", "tag_a", F.pmod(F.xxhash64("video_id"), F.col("slices")).cast("int").alias("slice"))
     second = large.select("video_id", F.col("tag").alias("tag_b"))
     checked = (
-        seen.select("tag_a", "tag_b")
-        .join(first, "tag_a")
+        seen.join(slices, "tag_a")
+        .select("tag_a", "tag_b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        .join(first, ["tag_a", "slice"])
         .join(second, ["video_id", "tag_b"], "left_semi")
         .groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("n_large"))

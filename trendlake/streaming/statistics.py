@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import day_start, trending_day, utc_date
 from trendlake.operators.cleanse import DEFAULT_REGIONS
 from trendlake.schemas import CLEANSED_COLUMNS, VIDEO_STATS_SCHEMA
-from trendlake.streaming.state import first_arrivals, state_partitions
+from trendlake.streaming.state import state_partitions
 
 STATS_COLUMNS = [f.name for f in VIDEO_STATS_SCHEMA.fields]
 
@@ -65,31 +65,36 @@ def load_incremental(
     _run(q)
 
 
-def first_arrival_dedupe(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, partitions: int | None = None
-) -> None:
+def first_arrival_dedupe(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Pass on the first arrival of each (region, video_id, trending_date).
 
-    Keyed state remembers every key already emitted, across micro-batches and
-    restarts, so a later arrival is never emitted however late it lands.
-    Within one micro-batch the row with the smallest ``landed_at`` wins.  Each
-    micro-batch appends its new keys as its own ``batch_id`` folder of
-    region-partitioned Parquet (a replayed batch rewrites the same folder).
+    Within one micro-batch the row with the smallest ``landed_at`` wins.  Keys
+    that earlier batches emitted are read back from the output, three columns
+    of it, so nothing else has to be remembered and a later arrival is never
+    emitted however late it lands.  Each micro-batch writes its new keys as its
+    own ``batch_id`` folder of region-partitioned Parquet; a replayed batch
+    looks only at folders before its own and rewrites the same rows.
     """
     rows = statistics_stream(spark, landing).where(F.col("video_id").isNotNull())
-    firsts = first_arrivals(rows, ["region", "video_id", "trending_date"], "landed_at")
+    keys = ["region", "video_id", "trending_date"]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("region").parquet(f"{output}/batch_id={batch_id}")
+        earliest = F.min_by(F.struct(*batch.columns), "landed_at").alias("row")
+        firsts = batch.groupBy(*keys).agg(earliest).select("row.*")
+        if batch_id > 0:
+            kinds = {f.name: f.dataType.simpleString() for f in batch.schema}
+            schema = ", ".join(f"{k} {kinds[k]}" for k in keys) + ", batch_id bigint"
+            known = batch.sparkSession.read.schema(schema).parquet(output).where(F.col("batch_id") < batch_id).alias("known")
+            same = [F.col(f"new.{k}").eqNullSafe(F.col(f"known.{k}")) for k in keys]
+            firsts = firsts.alias("new").join(known, same, "left_anti")
+        firsts.write.mode("overwrite").partitionBy("region").parquet(f"{output}/batch_id={batch_id}")
 
-    with state_partitions(spark, partitions):
-        q = (
-            firsts.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(append)
-            .trigger(availableNow=True)
-            .start()
-        )
+    q = (
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
+        .trigger(availableNow=True)
+        .start()
+    )
     _run(q)
 
 
@@ -103,10 +108,11 @@ def regional_engagement_totals(
 ) -> None:
     """Keep per-region rows, views, likes and likes per view current.
 
-    A streaming aggregation keyed by region keeps running sums in state; after
-    every micro-batch the complete, small result (one row per region)
-    replaces the output table, so readers always see the latest totals and a
-    replayed batch rewrites the same rows.
+    A streaming aggregation keyed by region keeps running sums in state.  Every
+    micro-batch writes the complete, small result (one row per region) to its
+    own ``batch`` folder, so a stop during a write leaves the totals before it
+    in place and a replayed batch rewrites the same rows.
+    :func:`current_regional_totals` reads the latest.
     """
     totals = statistics_stream(spark, landing).groupBy("region").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -122,7 +128,7 @@ def regional_engagement_totals(
             "total_likes",
             F.when(F.col("total_views") != 0, F.col("total_likes") / F.col("total_views")).alias("likes_per_view"),
         )
-        out.write.mode("overwrite").parquet(output)
+        out.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     with state_partitions(spark, partitions):
         q = (
@@ -135,6 +141,13 @@ def regional_engagement_totals(
     _run(q)
 
 
+def current_regional_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Latest totals of each region written by :func:`regional_engagement_totals`."""
+    columns = ["rows", "total_views", "total_likes", "likes_per_view"]
+    latest = F.max_by(F.struct(*columns), "batch").alias("latest")
+    return spark.read.parquet(output).groupBy("region").agg(latest).select("region", "latest.*")
+
+
 def late_tolerant_daily_counts(
     spark: SparkSession,
     landing: str,
