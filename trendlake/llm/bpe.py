@@ -37,8 +37,11 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORDS = regex.compile(PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 LONGEST = 256
-DECODED_AT_ONCE = 500_000
-KEPT_WORDS = 500_000
+TEXT_BYTES = 1_000_000  # texts encoded at a time; with the limits below this bounds a worker's memory
+CONTRACTED_AT_ONCE = 10_000
+DECODED_AT_ONCE = 200_000
+KEPT_WORDS = 150_000
+KEPT_PIECES = 150_000
 
 ENCODE_SQL = """
 WITH RECURSIVE state(step, word, pos, token, stop) AS (
@@ -90,7 +93,7 @@ class Codec:
         self._fill("merges", dict(zip(("first", "second", "merged"), np.array(merges, dtype=np.int32).T, strict=True)))
         self._fill("vocabulary", {"token": np.array(list(ranks.values()), dtype=np.int32), "hex": [t.hex() for t in ranks]})
         self.words: dict[bytes, bytes] = {}  # ids of words seen, which come with ever new punctuation
-        self.cache = PieceCache(self.encode_pieces)
+        self.cache = PieceCache(self.encode_pieces, KEPT_PIECES)
 
     def _fill(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
@@ -114,12 +117,12 @@ class Codec:
                 ids[word] = np.array(self.library.encode_ordinary(word.decode()), "<u4").tobytes()
             else:
                 contract.append(word)
-        ids.update(zip(contract, self.contract(contract), strict=True))
+        for start in range(0, len(contract), CONTRACTED_AT_ONCE):
+            run = contract[start : start + CONTRACTED_AT_ONCE]
+            ids.update(zip(run, self.contract(run), strict=True))
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def contract(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
         sizes = np.array([len(w) for w in words])
         starts = np.cumsum(sizes) - sizes
         rows = {
@@ -153,9 +156,9 @@ def codec(path: str) -> Codec:
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with the column ``text`` replaced by ``ids``; ``vocabulary`` is the path of a rank file on every machine."""
-    return from_texts(docs, lambda texts: [codec(vocabulary).cache.ids(texts)], "ids binary")
+    return from_texts(docs, lambda texts: [codec(vocabulary).cache.ids(texts)], "ids binary", limit=TEXT_BYTES)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """``tokens`` with the column ``ids`` replaced by ``decoded``, the bytes they stand for."""
-    return from_texts(tokens, lambda ids: [codec(vocabulary).decode(ids)], "decoded binary", text="ids")
+    return from_texts(tokens, lambda ids: [codec(vocabulary).decode(ids)], "decoded binary", text="ids", limit=TEXT_BYTES)

@@ -44,9 +44,11 @@ def parts(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(start)
 
 
-def from_texts(df: DataFrame, compute: Callable[[list[str | None]], list], fields: str, text: str = "text") -> DataFrame:
+def from_texts(df: DataFrame, compute: Callable[[list[str | None]], list], fields: str, text: str = "text", limit: int = PART_BYTES) -> DataFrame:
     """Replace the column ``text`` by ``fields``, whose values ``compute`` gives for a list of texts, one list per field.
 
+    A list holds texts of about ``limit`` bytes, or a single longer one.
+
     Columns of ``df`` with the name of a new field are replaced too.
     """
     new = T.StructType.fromDDL(fields)
@@ -54,7 +56,7 @@ def from_texts(df: DataFrame, compute: Callable[[list[str | None]], list], field
     kinds = [to_arrow_type(f.dataType) for f in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, text):
+        for part in parts(batches, text, limit):
             values = compute(part.column(text).to_pylist())
             columns = [part.column(c) for c in kept] + [pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=kept + new.names)
