@@ -79,6 +79,36 @@ def test_similar_vectors_find_links_of_brute_force(spark, monkeypatch, block):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in useless)
 
 
+@pytest.mark.parametrize("count", [2_000, 1_000_000])
+@pytest.mark.parametrize("common", [0.0, 0.9, 0.985])
+def test_near_vectors_share_a_key_however_much_all_have_in_common(common, count):
+    rng = np.random.default_rng(4)
+    rest = rng.normal(size=(9_000, 63))
+    rest *= np.sqrt(1 - common**2) / np.linalg.norm(rest, axis=1, keepdims=True)
+    aside = rng.normal(size=rest.shape)
+    aside -= (aside * rest).sum(axis=1, keepdims=True) / (1 - common**2) * rest
+    cosine = 1 - 0.05 / (1 - common**2)
+    other = cosine * rest + np.sqrt((1 - cosine**2) * (1 - common**2)) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    x, y = (np.hstack([np.full((len(v), 1), common), v]) for v in (rest, other))
+    assert np.allclose((x * y).sum(axis=1), 0.95)
+    middle = x[:7_000].mean(axis=0)
+    turns = similar_vectors.learn_tables(x[:7_000] - middle, count)
+    met = np.any([(((x - middle) @ t > 0) == ((y - middle) @ t > 0)).all(axis=1) for t in turns], axis=0)
+    assert met[7_000:].mean() > 0.98
+
+
+def test_links_are_found_among_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1_500, 32)) / np.sqrt(32) * 0.45
+    x = np.concatenate([x, x[:500] + rng.normal(size=(500, 32)) / np.sqrt(32) * 0.28])
+    x[:, 0] += 0.9
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(x)
+    found = similar_vectors.similar_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert 0.98 * links <= found <= links
+
+
 def test_maximal_conversations_and_rendering(spark):
     # Chat turns made up for the test.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"), (3, 2, "user", "bye <|im_end|>")]

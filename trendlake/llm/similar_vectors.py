@@ -5,11 +5,14 @@ components make a code whose bits split the data evenly and stay equal for
 near vectors.  The code is cut into parts, each the key of one table; vectors
 that share a key in any table are compared by their cosine in double
 precision.  The parts get longer with the logarithm of the number of vectors,
-so tables keep about 32 vectors a key, and their number follows from the
-share of pairs at the threshold that must meet (``RECALL``).
-
-Rotations are learned from at most ``SAMPLE`` vectors; all vectors are
-indexed and compared.  A key that many vectors share is dealt into blocks,
+so tables keep about 32 vectors a key.  Tables are added until the share
+``RECALL`` of sample vectors meets a partner made at the threshold.  The more
+of their direction vectors have in common, the more tables that takes; where
+``MOST_TABLES`` are not enough, the parts get shorter, down to a single key for
+all vectors.
+
+Rotations are learned from at most ``SAMPLE`` vectors, and tables measured on
+``MEASURED`` others if there are so many; all vectors are indexed and compared.  A key that many vectors share is dealt into blocks,
 with a task for each pair of blocks.  Tasks return counts and one row per
 linked vector, never pairs; a pair that meets in several tables counts in the
 first of them.
@@ -35,7 +38,9 @@ from trendlake.llm.texts import saved
 COSINE = 0.95
 RECALL = 0.995
 SAMPLE = 5_000
+MEASURED = 2_000
 KEY_VECTORS = 32
+MOST_TABLES = 128
 BLOCK = 1_000
 GROUP_ROWS = 20_000
 
@@ -51,11 +56,32 @@ def learn_rotation(x: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     return axes @ rotation
 
 
-def table_shape(count: int) -> tuple[int, int]:
-    """Bits per key and number of tables for ``count`` vectors."""
-    width = min(24, max(6, round(math.log2(max(count, 1) / KEY_VECTORS))))
-    meet = (1 - math.acos(COSINE) / math.pi) ** width
-    return width, math.ceil(math.log(1 - RECALL) / math.log(1 - meet))
+def partners(x: np.ndarray) -> np.ndarray:
+    """For each centred unit vector another one, as far from the centre, at the threshold of the uncentred cosine."""
+    squares = (x * x).sum(axis=1, keepdims=True)
+    cosine = np.clip(1 - (1 - COSINE) / np.maximum(squares, 1e-12), -1, 1)
+    aside = np.random.default_rng(0).normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) / np.maximum(squares, 1e-12) * x
+    aside *= np.sqrt(squares) / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * x + np.sqrt(1 - cosine**2) * aside
+
+
+def learn_tables(x: np.ndarray, count: int) -> np.ndarray:
+    """Directions whose signs make the keys of ``count`` vectors: an array (table, component, bit), from centred sample vectors."""
+    x, measured = x[:SAMPLE], x[-MEASURED:]
+    other = partners(measured)
+    turn, equal = np.zeros((x.shape[1], 0)), np.zeros((len(measured), 0), bool)
+    for width in range(min(24, max(6, round(math.log2(max(count, 1) / KEY_VECTORS)))), 0, -1):
+        met = np.zeros(len(measured), bool)
+        for table in range(MOST_TABLES):
+            end = (table + 1) * width
+            while turn.shape[1] < end:
+                more = learn_rotation(x, turn.shape[1] // x.shape[1])
+                turn, equal = np.hstack([turn, more]), np.hstack([equal, (measured @ more > 0) == (other @ more > 0)])
+            met |= equal[:, end - width : end].all(axis=1)
+            if met.mean() >= RECALL:
+                return turn[:, :end].reshape(-1, table + 1, width).transpose(1, 0, 2)
+    return np.zeros((1, x.shape[1], 0))
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -99,17 +125,17 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     usable = F.coalesce(usable & (F.size("embedding") == size), F.lit(False))
     classes = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes)
-    width, tables = table_shape(classes.count())
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").collect()
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + MEASURED).select("embedding").collect()
     x = unit(pd.Series([r[0] for r in sample])) if sample else np.zeros((1, max(size, 1)))
     middle = x.mean(axis=0)
-    turn = np.hstack([learn_rotation(x - middle, seed) for seed in range(math.ceil(width * tables / x.shape[1]))])[:, : width * tables]
+    turns = learn_tables(x - middle, classes.count())
+    tables, _, width = turns.shape
     weights = 1 << np.arange(width)
 
     @F.pandas_udf("array<int>")
     def codes(embedding: pd.Series) -> pd.Series:
-        bits = (unit(embedding) - middle) @ turn > 0
-        return pd.Series(list((bits.reshape(len(bits), tables, width) @ weights).astype(np.int32)))
+        centred = unit(embedding) - middle
+        return pd.Series(list(np.stack([(centred @ turn > 0) @ weights for turn in turns], axis=1).astype(np.int32)))
 
     coded = saved(classes.withColumn("keys", codes("embedding")))
     keyed = coded.select("*", F.posexplode("keys").alias("table", "key"))
