@@ -9,7 +9,9 @@ host's prior leans on that of its registered domain, which leans on that of all
 pages, the more so the fewer pages it has.  Each page is left out of the counts
 it is judged by.  Bayes' rule joins the four.
 
-The trigram model is trained on a bounded sample of labelled texts (``sample``).
+The trigram model is trained on the beginnings of about ``sample`` labelled
+texts, drawn evenly over the languages: all texts of rare ones, and of each at
+least ``LEAST`` if it has so many.  So every labelled language can be found.
 Null or empty pages and addresses count as evidence of their own kind (none
 declared, no host), so every page gets an answer.  Without labelled texts
 there are no languages to choose from, and the answer is null.
@@ -23,9 +25,10 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.texts import from_texts, labelled_texts, saved
+from trendlake.llm.texts import from_texts, saved
 
 TEXT_WEIGHT = 0.1  # neighbouring trigrams overlap, so each counts as a fraction of independent evidence
+LEAST = 50
 PULL = 5.0  # pages' worth of trust in the wider group
 HIDDEN = r"(?is)<(script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 
@@ -58,9 +61,25 @@ class TrigramModel:
         return [o / sum(odds) for o in odds]
 
 
+def even_share(counts: list[int], total: int) -> float:
+    """The most that each language can give of its ``counts`` texts when all together give ``total``."""
+    left = float(total)
+    for done, n in enumerate(sorted(counts)):
+        share = left / (len(counts) - done)
+        if n > share:
+            return max(share, LEAST)
+        left -= n
+    return max(counts, default=0)
+
+
 def fit(docs: DataFrame, sample: int = 2_000, longest: int = 20_000) -> TrigramModel:
-    """Train on rows of ``docs`` (doc_id, text, lang) with a language."""
-    rows = labelled_texts(docs.select("doc_id", "text"), docs, "lang", sample, longest)
+    """Train on rows of ``docs`` (doc_id, text, lang) with a language, on at most ``longest`` characters of each."""
+    labels = docs.where("doc_id is not null and lang is not null").groupBy("doc_id").agg(F.min("lang").alias("label"))
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
+    share = even_share([r.texts for r in counts.collect()], sample)  # one row per language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = labels.join(F.broadcast(counts), "label").where(place * F.col("texts") < share).select("doc_id", "label")
+    rows = docs.select("doc_id", F.substring("text", 1, longest).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("lang")).orderBy("doc_id").collect()  # one row per id
     return TrigramModel([(r.text, r.lang) for r in rows])
 
