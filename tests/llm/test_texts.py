@@ -116,6 +116,20 @@ def test_secrets_and_positions(spark):
     assert clean[2] is None and clean[3] == "secret: token: abcdefg"
 
 
+def test_random_parts_beside_known_forms_are_found(spark):
+    # Credentials here are made up for the test.
+    rng = random.Random(10)
+    first, second = ("".join(rng.choices(secrets.BASE62, k=40)) for _ in range(2))
+    hexes = ["".join(rng.choices(secrets.HEX_DIGITS, k=32)) for _ in range(2)]
+    text = f"é see /{hexes[0]}/{first}/{hexes[1]}/short1/{hexes[0]}-{second} and {hexes[1]}/x"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = [(s.kind, text[s.start : s.end], s.value) for s in secrets.find_secrets(docs).first().spans]
+    want = [("hex", hexes[0]), ("random", f"/{first}/"), ("hex", hexes[1]), ("hex", hexes[0]), ("random", f"-{second}"), ("hex", hexes[1])]
+    assert spans == [(kind, value, value) for kind, value in want]
+    mark = secrets.REDACTED
+    assert secrets.redact(docs).first().text == f"é see /{mark}{mark}{mark}/short1/{mark}{mark} and {mark}/x"
+
+
 def test_randomness_tests_tell_random_strings_from_names(spark):
     rng = random.Random(9)
     letters = {"hex": secrets.HEX_DIGITS, "62": secrets.BASE62, "64": secrets.BASE64}

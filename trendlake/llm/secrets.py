@@ -3,8 +3,8 @@
 Known forms are assignments to names like ``password`` or ``api_key``, access
 key ids that begin with AKIA, and long lower-case hexadecimal strings.
 
-Other long strings that mix letters and digits are judged by a battery of
-randomness tests.  Their characters suggest an encoding (hexadecimal, base 32,
+Other long strings that mix letters and digits, and what is left of them beside
+known forms, are judged by a battery of randomness tests.  Their characters suggest an encoding (hexadecimal, base 32,
 letters and digits, base 64).  Under the assumption that each character was
 drawn uniformly from its alphabet, three tests give a probability of what is
 seen: a chi-squared test of the character counts, a runs test over the halves
@@ -34,8 +34,10 @@ from trendlake.llm.texts import saved
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-STRING = r"[A-Za-z0-9+/_-]{20,}"
+SHORTEST = 20
+STRING = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
 KINDS = ("assign", "access", "hex", "random")
+SPAN = "struct<start: bigint, rank: int, end: bigint, kind: string, value: string>"
 
 HEX_DIGITS = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -54,15 +56,14 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     Starts add up the lengths of the matches and of the text between them.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    one = "struct<start: bigint, rank: int, end: bigint, kind: string, value: string>"
-    none = F.array().cast(f"array<{one}>")
+    none = F.array().cast(f"array<{SPAN}>")
 
     def locate(gaps: Column, values: Column) -> Column:
         def step(done: Column, pair: Column) -> Column:
             start = done["at"] + F.length(pair["gap"])
             end = start + F.length(pair["value"])
             span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span).cast(f"array<{one}>")).alias("spans"))
+            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span).cast(f"array<{SPAN}>")).alias("spans"))
 
         pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
         start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
@@ -125,16 +126,32 @@ def band(value: Column) -> Column:
     return F.floor(F.log2(F.length(value))).cast("int")
 
 
+def outside(span: Column, known: Column) -> Column:
+    """Parts of ``span`` that no span of ``known``, which is in order, covers; parts under ``SHORTEST`` are left out."""
+
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(span["value"], (start - span["start"] + 1).cast("int"), (end - start).cast("int"))
+        cut = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"), value.alias("value"))
+        return F.when(end - start >= SHORTEST, F.array(cut)).otherwise(F.array()).cast(f"array<{SPAN}>")
+
+    def step(done: Column, b: Column) -> Column:
+        return F.struct(F.greatest(done["at"], b["end"]).alias("at"), F.concat(done["parts"], part(done["at"], b["start"])).alias("parts"))
+
+    within = F.filter(known, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    start = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    return F.aggregate(within, start, step, lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
+
+
 def findings(docs: DataFrame) -> DataFrame:
     """Add ``_known`` (spans of known forms) and ``_strings`` (others, with band and step of probability)."""
     text = F.coalesce("text", F.lit(""))
     value = lambda s: s["value"]
     assign = F.filter(matches(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
     rows = docs.withColumn("_known", F.array_sort(F.concat(assign, matches(text, ACCESS, "access"), matches(text, HEX, "hex"))))
-    mixed = F.filter(matches(text, STRING, "random"), lambda s: value(s).rlike("[0-9]") & value(s).rlike("[A-Za-z]"))
-    apart = F.filter(mixed, lambda s: ~F.exists("_known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = F.flatten(F.transform(matches(text, STRING, "random"), lambda s: outside(s, F.col("_known"))))
+    mixed = F.filter(apart, lambda s: value(s).rlike("[0-9]") & value(s).rlike("[A-Za-z]"))
     step = lambda s: F.least(F.floor(-F.log(randomness(value(s)) + 1e-300) * STEPS_PER_UNIT), F.lit(LAST_STEP)).cast("int")
-    return rows.withColumn("_strings", F.transform(apart, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step"))))
+    return rows.withColumn("_strings", F.transform(mixed, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step"))))
 
 
 def dismissal_steps(strings: DataFrame, missed: float = MISSED) -> dict[int, int]:
