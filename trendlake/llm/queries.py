@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import bpe, conversations, language, packing, quality, rules, secrets, toxicity
+from trendlake.lake import new_run_folder
+from trendlake.llm import bpe, conversations, language, lexical_search, line_dedup, packing, quality, rules, secrets, toxicity
 from trendlake.llm.near_duplicates import near_duplicates
 from trendlake.llm.similar_vectors import similar_vectors
-from trendlake.llm.texts import id_remainder, read, tokenizer_file
+from trendlake.llm.texts import id_remainder, read, saved, tokenizer_file
 
 END_ID = 2
+LOADS = 3
 
 
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,22 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return rules.judge_quality(read(spark, folder, "documents", "doc_id", "text"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for every item of ``benchmark``."""
+    return lexical_search.search(read(spark, folder, "documents", "doc_id", "text"), read(spark, folder, "benchmark", "item_id", "text"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, those dropped, and a digest of the text left.
+
+    The index takes the documents in ``LOADS`` loads, as those of a growing corpus arrive.
+    """
+    docs, run = read(spark, folder, "documents", "doc_id", "text"), new_run_folder(spark, "lines")
+    added, index = saved(line_dedup.references(docs)), line_dedup.LineIndex()
+    for load in range(LOADS):
+        part = added.where(F.pmod(F.xxhash64("doc_id"), F.lit(LOADS)) == load)
+        index = line_dedup.add_documents(spark, index, part, f"{run}/load-{load}")
+    left = line_dedup.drop_repeated_lines(docs, index)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
