@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm.cuckoo import PLACES, CuckooFilter
-from trendlake.llm.texts import from_texts, parts
+from trendlake.llm.texts import from_texts, lower_bytes, parts
 
 FILTER = "shard bigint, held bigint, marks binary, rest binary"
 SHORTEST = 10
@@ -48,21 +48,20 @@ SHARD_BUCKETS = 1 << 15
 SHARD_KEYS = SHARD_BUCKETS * PLACES * 3 // 4
 HOT_SHARE = 1_000
 
-_SPACE = " \t\n\v\f\r"
-_LOWER = {code: code + 32 for code in range(65, 91)}
+_SPACE = b" \t\n\v\f\r"
 
 
-def line_key(line: str) -> bytes | None:
-    """Digest of a line's key; none for shorter ones, which never count."""
-    key = line.strip(_SPACE).translate(_LOWER)
-    return xxhash.xxh3_128_digest(key.encode()) if len(key) >= SHORTEST else None
+def line_keys(text: str | None) -> list[bytes | None]:
+    """Digest of the key of each line; none for shorter keys, which never count."""
+    keys = [line.strip(_SPACE) for line in lower_bytes(text).split(b"\n")]
+    return [xxhash.xxh3_128_digest(k) if len(k) >= SHORTEST and (len(k) >= 4 * SHORTEST or len(k.decode()) >= SHORTEST) else None for k in keys]
 
 
 def references(docs: DataFrame) -> DataFrame:
     """key and doc_id: the keys of each document in ``docs`` (doc_id, text)."""
 
     def keys(texts: list[str | None]) -> list[list]:
-        return [[list({line_key(line) for line in (text or "").split("\n")} - {None}) for text in texts]]
+        return [[list(set(line_keys(text)) - {None}) for text in texts]]
 
     found = from_texts(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), keys, "keys array<binary>")
     return found.select(F.explode("keys").alias("key"), "doc_id")
@@ -191,7 +190,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
             rows = []
             for text, keys in zip(part.column("text").to_pylist(), part.column("keys").to_pylist(), strict=True):
                 lines, gone = (text or "").split("\n"), set(keys or ())
-                left = [line for line in lines if line_key(line) not in gone] if gone else lines
+                left = [line for line, key in zip(lines, line_keys(text), strict=True) if key not in gone] if gone else lines
                 rows.append((len(lines), len(lines) - len(left), "\n".join(left)))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "n_lines", "n_dropped", "text"])

@@ -32,18 +32,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.texts import parts, saved
+from trendlake.llm.texts import lower_bytes, parts, saved
 
 SHORTEST = 7
 RATIO = 10
 
 _RUN = re.compile(f"[A-Za-zÀ-ÿ]{{{SHORTEST},}}")
-_LOWER = {code: code + 32 for code in range(65, 91)}
 
 
 def words_of(text: str | None) -> Counter:
     """Words of a text, A to Z in lower case, and how often they occur."""
-    return Counter(_RUN.findall((text or "").translate(_LOWER)))
+    return Counter(_RUN.findall(lower_bytes(text).decode()))
 
 
 def count_words(docs: DataFrame, least: int = 2) -> DataFrame:
