@@ -7,6 +7,8 @@ combined aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,21 +41,31 @@ def top_tags_per_region(df: DataFrame, k: int = 20, salt: int = TOP_SALT) -> Dat
     )
 
 
+def tag_use_sketches(uses: DataFrame, support: float) -> DataFrame:
+    """region, uses and a summary of the tags that carry at least ``support`` of them.
+
+    The summary holds a bounded number of tags with counts, however many tags
+    there are.  Counts are too high by at most 3.5 / 16,384 of the uses at a
+    support of 0.001.  Summaries of several tables can be merged with
+    ``approx_top_k_combine``.
+    """
+    held = F.expr(f"approx_top_k_accumulate(tag, {math.ceil(10 / support)})")
+    return uses.groupBy("region").agg(F.count(F.lit(1)).alias("uses"), held.alias("sketch"))
+
+
 def frequent_tags(df: DataFrame, support: float = 0.001) -> DataFrame:
-    """Tags carrying at least ``support`` of their region's tag uses.
+    """Tags carrying at least ``support`` of their region's tag uses, with estimated counts.
 
-    A use is a distinct (video_id, tag) in a region.  Counts per (region,
-    tag) are exact keyed aggregates, combined on the map side, so the
-    estimates carry no error; each region's total is a one-row-per-region
-    aggregate joined back.
+    A use is a distinct (video_id, tag) in a region.  No such tag is missing, none
+    returned has less than half the support, and counts are off by less than
+    half of it.
     """
-    uses = video_tags(df)
-    per_tag = uses.groupBy("region", "tag").agg(F.count(F.lit(1)).alias("uses"))
-    totals = per_tag.groupBy("region").agg(F.sum("uses").alias("total"))
-    return (
-        per_tag.join(totals, "region")
-        .where(F.col("uses") >= F.lit(support) * F.col("total"))
-        .select("region", "tag", F.col("uses").cast("double").alias("approx_uses"))
+    found = tag_use_sketches(video_tags(df), support)
+    # Fewer than 2 / support tags can reach half the support.
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / support)})")
+    rows = found.select("region", "uses", F.explode(top).alias("top"))
+    return rows.where(F.col("top.count") >= F.lit(support) * F.col("uses")).select(
+        "region", F.col("top.item").alias("tag"), F.col("top.count").cast("double").alias("approx_uses")
     )
 
 

@@ -2,10 +2,8 @@
 
 A current table holds one row per key.  Each load is merged in landing
 order: rows with new keys are inserted and stored rows are replaced by newer
-ones.  Only the partitions a load touches are rewritten: the merged rows of
-those partitions are checkpointed (cutting the dependency on the files about
-to be replaced) and written back with dynamic partition overwrite.  Applying a
-load twice leaves the same state.
+ones.  Only the partitions a load touches are rewritten, each in one step of the
+catalog.  Applying a load twice leaves the same state.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +18,7 @@ from pyspark.sql import types as T
 from trendlake.functions.dates import trending_day, utc_date
 from trendlake.lake import Lake, new_run_folder, work_root
 from trendlake.operators.categories import current_categories, merge_history, merge_snapshot
+from trendlake.sinks.partitions import create_table, replace_partitions
 from trendlake.sinks.writers import write_partitioned
 from trendlake.sources import tables
 from trendlake.sources.documents import region_snapshots
@@ -57,26 +55,21 @@ def with_trending_month(df: DataFrame) -> DataFrame:
     return df.withColumn("trending_month", F.coalesce(month, F.lit(0)))
 
 
-def apply_load(spark: SparkSession, path: str, load: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
-    """Merge one load into the current table at ``path``.
+def apply_load(spark: SparkSession, table: str, path: str, load: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
+    """Merge one load into the current table ``table``, whose files lie below ``path``.
 
     Only the (region, month) partitions holding incoming keys are read and
-    rewritten (dynamic partition overwrite); the rest of the table is not
-    touched, so a load of recent days costs what it touches, not the table.
+    replaced, so a load of recent days costs what it touches, not the table.
+    A stop leaves each partition as it was before or after the load, and
+    applying the load again completes it.
     """
-    work_root(spark)  # a reliable checkpoint folder must be set
     incoming = with_trending_month(load)
+    create_table(spark, table, incoming.schema, CURRENT_PARTITIONS, path)
     # One row per region and trending month of the load: a short list.
     touched = incoming.groupBy("region").agg(F.collect_set("trending_month").alias("months")).collect()
-    held = reduce(or_, ((F.col("region") == r.region) & F.col("trending_month").isin(r.months) for r in touched), F.lit(False))
-    try:
-        current = spark.read.parquet(path).where(held)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = incoming.limit(0)  # first load: no table yet
-    merged = merge_latest(current.select(*incoming.columns), incoming, key).checkpoint()
-    write_partitioned(merged, path, CURRENT_PARTITIONS, mode="overwrite_partitions")
+    held = reduce(or_, (F.col("region").eqNullSafe(r.region) & F.col("trending_month").isin(r.months) for r in touched), F.lit(False))
+    current = spark.table(table).where(held).select(*incoming.columns)
+    replace_partitions(spark, table, merge_latest(current, incoming, key), CURRENT_PARTITIONS, path)
 
 
 def by_landing_month(spark: SparkSession, stats: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -95,12 +88,14 @@ def upsert_daily_statistics(spark: SparkSession, folder: str) -> DataFrame:
     Rows with a null video id are not keyed and are left out.  The last
     month is applied twice to show that a repeated load changes nothing.
     """
-    path = f"{Lake.for_run(spark, 'upsert_daily_statistics').cleansed}/current_statistics"
+    lake = Lake.for_run(spark, "upsert_daily_statistics")
+    lake.ensure_databases(spark)
+    table, path = f"`{lake.cleansed_db}`.`current_statistics`", f"{lake.cleansed}/current_statistics"
     stats = tables.video_stats(spark, folder).where(F.col("video_id").isNotNull())
     loads, months = by_landing_month(spark, stats)
     for m in months + months[-1:]:
-        apply_load(spark, path, loads.where(F.col("landing_month") == m).drop("landing_month"))
-    return spark.read.parquet(path).select(*stats.columns)
+        apply_load(spark, table, path, loads.where(F.col("landing_month") == m).drop("landing_month"))
+    return spark.table(table).select(*stats.columns)
 
 
 def _snapshot_waves(spark: SparkSession, folder: str) -> tuple[DataFrame, list]:

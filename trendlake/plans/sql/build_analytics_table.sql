@@ -20,6 +20,6 @@ WITH doc AS (
          json_extract_string(e, '$.snippet.title') AS snippet_title,
          CAST(json_extract(e, '$.snippet.assignable') AS BOOLEAN) AS snippet_assignable
   FROM el JOIN okdoc USING (file_path)
-), dim AS (SELECT id, first(snippet_title ORDER BY fetched_at DESC, snippet_title) AS category_title FROM items GROUP BY id)
+), dim AS (SELECT id, first(snippet_title ORDER BY fetched_at DESC, snippet_title NULLS LAST) AS category_title FROM items GROUP BY id)
 SELECT s.video_id, s.trending_date, s.title, s.channel_title, s.category_id, s.publish_time, s.tags, s.views, s.likes, s.dislikes, s.comment_count, s.thumbnail_link, s.comments_disabled, s.ratings_disabled, s.video_error_or_removed, s.description, s.region, dim.category_title
 FROM video_stats s JOIN dim ON s.category_id = dim.id WHERE s.region IN ('ca', 'gb', 'us')

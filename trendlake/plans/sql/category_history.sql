@@ -20,7 +20,7 @@ WITH doc AS (
          json_extract_string(e, '$.snippet.title') AS snippet_title,
          CAST(json_extract(e, '$.snippet.assignable') AS BOOLEAN) AS snippet_assignable
   FROM el JOIN okdoc USING (file_path)
-), snap AS (SELECT region, file_path, fetched_at, id AS category_id, min(snippet_title) AS title, first(snippet_assignable ORDER BY snippet_title, snippet_assignable) AS assignable FROM items GROUP BY ALL),
+), snap AS (SELECT region, file_path, fetched_at, id AS category_id, min(snippet_title) AS title, first(snippet_assignable ORDER BY snippet_title NULLS LAST, snippet_assignable NULLS FIRST) AS assignable FROM items GROUP BY ALL),
 t AS (SELECT DISTINCT region, fetched_at FROM snap),
 n AS (SELECT region, fetched_at,
              row_number() OVER (PARTITION BY region ORDER BY fetched_at) AS snap_no,

@@ -20,7 +20,7 @@ WITH doc AS (
          json_extract_string(e, '$.snippet.title') AS snippet_title,
          CAST(json_extract(e, '$.snippet.assignable') AS BOOLEAN) AS snippet_assignable
   FROM el JOIN okdoc USING (file_path)
-), snap AS (SELECT region, file_path, fetched_at, id AS category_id, min(snippet_title) AS title, first(snippet_assignable ORDER BY snippet_title, snippet_assignable) AS assignable FROM items GROUP BY ALL), s AS (SELECT *, CASE WHEN regexp_full_match(trending_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
+), snap AS (SELECT region, file_path, fetched_at, id AS category_id, min(snippet_title) AS title, first(snippet_assignable ORDER BY snippet_title NULLS LAST, snippet_assignable NULLS FIRST) AS assignable FROM items GROUP BY ALL), s AS (SELECT *, CASE WHEN regexp_full_match(trending_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
             THEN CAST(try_strptime('20' || substr(trending_date, 1, 2) || '-' || substr(trending_date, 7, 2) || '-' || substr(trending_date, 4, 2), '%Y-%m-%d') AS DATE) END AS day FROM video_stats),
 rows AS (SELECT *, CAST(day + 1 AS TIMESTAMPTZ) AS day_end FROM s WHERE category_id IS NOT NULL AND day IS NOT NULL),
 pick AS (SELECT rows.*, (SELECT max(fetched_at) FROM (SELECT DISTINCT region, fetched_at FROM snap) t WHERE t.region = rows.region AND t.fetched_at < rows.day_end) AS snapshot_at FROM rows)

@@ -138,12 +138,12 @@ def region_snapshots(docs: DataFrame) -> DataFrame:
     A snapshot is all ``ok`` documents of a ``region`` with one ``fetched_at``,
     and has at least one item.  When it lists an id twice its
     smallest title (binary order) counts, with the assignable flag of the item
-    carrying that title.
+    carrying that title; a missing title counts only if there is no other.
     """
     items = document_items(docs, keep=["file_path", "region", "fetched_at"])
     return items.groupBy("region", "fetched_at", F.col("id").alias("category_id")).agg(
         F.min("file_path").alias("file_path"),
-        F.min_by(F.struct("snippet_title", "snippet_assignable"), F.struct("snippet_title", F.col("snippet_assignable").cast("int"))).alias("v")
+        F.min_by(F.struct("snippet_title", "snippet_assignable"), F.struct(F.col("snippet_title").isNull(), "snippet_title", F.col("snippet_assignable").cast("int"))).alias("v")
     ).select(
         "region",
         "file_path",
