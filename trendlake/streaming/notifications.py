@@ -64,11 +64,10 @@ def alert_unnotified_files(
     """
     files = spark.readStream.schema(FILE_SCHEMA).parquet(landed).withWatermark("landed_at", "0 seconds")
     messages = spark.readStream.schema(EVENT_SCHEMA).parquet(events).withWatermark("received_at", "0 seconds")
-    # Messages without records mark time, so the watermark comes before they are opened.
     named = created_objects(object_records(messages)).select("object_key", "received_at")
     due = F.col("landed_at") + F.expr(f"INTERVAL {allowed}")
     in_time = (F.col("file_path") == F.col("object_key")) & (F.col("received_at") >= F.col("landed_at")) & (F.col("received_at") <= due)
-    waited = files.join(named, in_time, "left").where("object_key is null and file_path is not null")
+    waited = files.join(named, in_time, "left").where("object_key is null")
 
     def report(batch: DataFrame, batch_id: int) -> None:
         batch.select("file_path", "landed_at", due.alias("due_at")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -81,12 +80,15 @@ def alert_unnotified_files(
 
 
 def pass_time(spark: SparkSession, landed: str, events: str, until: str) -> None:
-    """Tell both streams that all files and messages up to ``until`` (a timestamp as text) have arrived."""
+    """Tell both streams that all files and messages up to ``until`` (a timestamp as text) have arrived.
+
+    The mark is a file without a name and a message that announces it.
+    """
     moment = F.lit(until).cast("timestamp")
-    nothing = F.lit(None).cast("string")
+    mark = '{"Records": [{"eventName": "ObjectCreated:Mark", "s3": {"object": {"key": ""}}}]}'
     one = spark.range(1)
-    one.select(nothing.alias("file_path"), moment.alias("landed_at")).write.mode("append").parquet(landed)
-    one.select(nothing.alias("message_id"), moment.alias("received_at"), nothing.alias("body")).write.mode("append").parquet(events)
+    one.select(F.lit("").alias("file_path"), moment.alias("landed_at")).write.mode("append").parquet(landed)
+    one.select(F.lit(f"mark {until}").alias("message_id"), moment.alias("received_at"), F.lit(mark).alias("body")).write.mode("append").parquet(events)
 
 
 def reported_files(spark: SparkSession, output: str) -> DataFrame:
