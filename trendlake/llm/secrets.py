@@ -3,11 +3,11 @@
 Known forms are assignments to names like ``password`` or ``api_key``, access
 key ids that begin with AKIA, and long lower-case hexadecimal strings.
 
-Other long strings that mix letters and digits, and what is left of them beside
-known forms, are judged by a battery of randomness tests.  Their characters suggest an encoding (hexadecimal, base 32,
-letters and digits, base 64).  Under the assumption that each character was
-drawn uniformly from its alphabet, three tests give a probability of what is
-seen: a chi-squared test of the character counts, a runs test over the halves
+Other long strings that hold a letter, and what is left of them beside known
+forms, are judged by a battery of randomness tests.  Their characters suggest an
+encoding (hexadecimal, letters, base 32, letters and digits, base 64).  Under
+the assumption that each character was drawn uniformly from its alphabet, three
+tests give a probability of what is seen: a chi-squared test of the character counts, a runs test over the halves
 of the alphabet, and the correlation of neighbours.  Identifiers, paths and
 words fail at least one of them; keys and tokens pass all.
 
@@ -20,12 +20,14 @@ whatever the number of strings.
 
 Everything is column expressions.  Positions are in characters, the end
 exclusive.  Null texts count as empty and have no spans; a repeated row has
-the same spans as the first.  Columns named ``_known``, ``_strings`` and
-``_spans`` are for this module's use.
+the same spans as the first.  Columns named ``_known``, ``_strings``, ``_rest``
+and ``_spans`` are for this module's use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +43,30 @@ SPAN = "struct<start: bigint, rank: int, end: bigint, kind: string, value: strin
 
 HEX_DIGITS = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+BASE62 = "0123456789" + LETTERS
 BASE64 = BASE62 + "+/"
 
 MISSED = 0.05
 STEPS_PER_UNIT = 10  # steps of probability: one tenth of its natural logarithm
 LAST_STEP = 400
 REDACTED = "[REDACTED]"
+GROUP = 100
+
+
+def in_groups(items: Column) -> Column:
+    """``items`` in arrays of ``GROUP``: adding to an array copies it, which is cheap only while it is short."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda at: F.slice(items, at, GROUP))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def state(at: Column, parts: Column, kind: str) -> Column:
+    return F.struct(at.cast("bigint").alias("at"), parts.cast(f"array<{kind}>").alias("parts"))
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -56,20 +75,46 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     Starts add up the lengths of the matches and of the text between them.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def locate(gaps: Column, values: Column) -> Column:
-        def step(done: Column, pair: Column) -> Column:
-            start = done["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span).cast(f"array<{SPAN}>")).alias("spans"))
+    def step(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
+        return state(end, F.concat(done["parts"], F.array(span).cast(f"array<{SPAN}>")), SPAN)
+
+    def add(done: Column, group: Column) -> Column:
+        return F.aggregate(group, state(done["at"], F.array(), SPAN), step, lambda more: state(more["at"], F.concat(done["parts"], more["parts"]), SPAN))
 
+    def locate(gaps: Column, values: Column) -> Column:
         pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-        return F.aggregate(pairs, start, step, lambda done: done["spans"])
+        return once(pairs, lambda p: F.aggregate(in_groups(p), state(F.lit(0), F.array(), SPAN), add, lambda done: done["parts"]))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), locate(F.split(text, pattern, -1), found)).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(pattern)), locate(F.split(text, pattern, -1), found)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def covered(text: Column, spans: Column, cover: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with each of ``spans``, which are in order, replaced by what ``cover`` gives for it and the end of those before it.
+
+    A group's part of the text is taken out first, so that each place is looked up in a short text.
+    """
+
+    def add(done: Column, group: Column) -> Column:
+        end = F.greatest(done["at"], F.array_max(F.transform(group, lambda span: span["end"])))
+        piece = F.substring(text, (done["at"] + 1).cast("int"), (end - done["at"]).cast("int"))
+
+        def replaced(piece: Column) -> Column:
+            def step(now: Column, span: Column) -> Column:
+                gap = F.substring(piece, (now["at"] - done["at"] + 1).cast("int"), F.greatest(span["start"] - now["at"], F.lit(0)).cast("int"))
+                return state(F.greatest(now["at"], span["end"]), F.concat(now["parts"], F.array(gap, cover(span, now["at"]))), "string")
+
+            joined = lambda now: state(now["at"], F.concat(done["parts"], F.array(F.array_join(now["parts"], ""))), "string")
+            return F.aggregate(group, state(done["at"], F.array(), "string"), step, joined)
+
+        return once(piece, replaced)
+
+    rest = lambda done: F.array(F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
+    whole = F.aggregate(in_groups(spans), state(F.lit(0), F.array(), "string"), add, lambda done: F.array_join(F.concat(done["parts"], rest(done)), ""))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def tail(z: Column) -> Column:
@@ -82,6 +127,7 @@ def alphabet(value: Column) -> Column:
     return (
         F.when(value.rlike("^[0-9a-f]+$"), HEX_DIGITS)
         .when(value.rlike("^[0-9A-F]+$"), HEX_DIGITS.upper())
+        .when(value.rlike("^[A-Za-z]+$"), LETTERS)
         .when(value.rlike("^[A-Z2-7]+$"), BASE32)
         .when(value.rlike("^[A-Za-z0-9]+$"), BASE62)
         .otherwise(BASE64)
@@ -126,37 +172,26 @@ def band(value: Column) -> Column:
     return F.floor(F.log2(F.length(value))).cast("int")
 
 
-def outside(span: Column, known: Column) -> Column:
-    """Parts of ``span`` that no span of ``known``, which is in order, covers; parts under ``SHORTEST`` are left out."""
-
-    def part(start: Column, end: Column) -> Column:
-        value = F.substring(span["value"], (start - span["start"] + 1).cast("int"), (end - start).cast("int"))
-        cut = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"), value.alias("value"))
-        return F.when(end - start >= SHORTEST, F.array(cut)).otherwise(F.array()).cast(f"array<{SPAN}>")
-
-    def step(done: Column, b: Column) -> Column:
-        return F.struct(F.greatest(done["at"], b["end"]).alias("at"), F.concat(done["parts"], part(done["at"], b["start"])).alias("parts"))
-
-    within = F.filter(known, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    start = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
-    return F.aggregate(within, start, step, lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
-
-
 def findings(docs: DataFrame) -> DataFrame:
     """Add ``_known`` (spans of known forms) and ``_strings`` (others, with band and step of probability)."""
     text = F.coalesce("text", F.lit(""))
     value = lambda s: s["value"]
     assign = F.filter(matches(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
     rows = docs.withColumn("_known", F.array_sort(F.concat(assign, matches(text, ACCESS, "access"), matches(text, HEX, "hex"))))
-    apart = F.flatten(F.transform(matches(text, STRING, "random"), lambda s: outside(s, F.col("_known"))))
-    mixed = F.filter(apart, lambda s: value(s).rlike("[0-9]") & value(s).rlike("[A-Za-z]"))
+    # Blanks in place of known forms leave the strings beside them, where they are.
+    blank = lambda span, at: F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0)).cast("int"))
+    rows = rows.withColumn("_rest", covered(text, F.col("_known"), blank))
+    strings = F.filter(matches(F.col("_rest"), STRING, "random"), lambda s: value(s).rlike("[A-Za-z]"))
     step = lambda s: F.least(F.floor(-F.log(randomness(value(s)) + 1e-300) * STEPS_PER_UNIT), F.lit(LAST_STEP)).cast("int")
-    return rows.withColumn("_strings", F.transform(mixed, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step"))))
+    tested = F.transform(strings, lambda s: F.struct(s.alias("span"), band(value(s)).alias("band"), step(s).alias("step")))
+    return rows.withColumn("_strings", tested).drop("_rest")
 
 
 def dismissal_steps(strings: DataFrame, missed: float = MISSED) -> dict[int, int]:
     """Per band of lengths, the first step of probability at which strings are dismissed as not random."""
-    counts = strings.select(F.inline("_strings")).groupBy("band", "step").count()
+    # Exploding the column itself would make Spark filter on its size first, which computes it twice.
+    steps = F.transform("_strings", lambda s: F.struct(s["band"].alias("band"), s["step"].alias("step")))
+    counts = strings.select(F.explode(steps).alias("of")).groupBy("of.band", "of.step").count()
     lower = Window.partitionBy("band").orderBy(F.desc("step"))
     ranked = counts.withColumns({"rank": F.sum("count").over(lower), "all": F.sum("count").over(Window.partitionBy("band"))})
     passed = ranked.where(F.exp(-F.col("step") / STEPS_PER_UNIT) * F.col("all") <= F.lit(missed) * F.col("rank"))
@@ -185,12 +220,5 @@ def redact(docs: DataFrame) -> DataFrame:
     found = findings(docs)
     spans = all_spans(dismissal_steps(found.select("_strings")))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring("text", (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        more = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(REDACTED))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), more.alias("out"))
-
-    rest = lambda done: F.concat(done["out"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text")))
-    clean = F.aggregate("_spans", F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out")), step, rest)
-    text = F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))
-    return found.withColumn("_spans", spans).withColumn("text", text).select(docs.columns)
+    mark = lambda span, at: F.when(span["start"] >= at, REDACTED).otherwise("")
+    return found.withColumn("_spans", spans).withColumn("text", covered(F.col("text"), F.col("_spans"), mark)).select(docs.columns)
