@@ -9,8 +9,9 @@ host's prior leans on that of its registered domain, which leans on that of all
 pages, the more so the fewer pages it has.  Each page is left out of the counts
 it is judged by.  Bayes' rule joins the four.
 
-The trigram model is trained on the beginnings of about ``sample`` labelled
-texts, drawn evenly over the languages: all texts of rare ones, and of each at
+Markup is read in one pass, whether its tags are closed or not.
+
+The trigram model is trained on about ``sample`` whole labelled texts, drawn evenly over the languages: all texts of rare ones, and of each at
 least ``LEAST`` if it has so many.  So every labelled language can be found.
 Null or empty pages and addresses count as evidence of their own kind (none
 declared, no host), so every page gets an answer.  Without labelled texts
@@ -20,7 +21,9 @@ there are no languages to choose from, and the answer is null.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +33,39 @@ from trendlake.llm.texts import from_texts, saved
 TEXT_WEIGHT = 0.1  # neighbouring trigrams overlap, so each counts as a fraction of independent evidence
 LEAST = 50
 PULL = 5.0  # pages' worth of trust in the wider group
-HIDDEN = r"(?is)<(script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "nav", "header", "footer")}
+HIDDEN["!--"] = re.compile("-->")
+NAME = re.compile(r"!--|[a-zA-Z]+\b")
+ENTITY = re.compile(r"&#?\w+;")
+DECLARED = re.compile(r"""\blang\s*=\s*["']?([a-zA-Z]+)""", re.IGNORECASE)
+
+
+def read_markup(html: str | None) -> tuple[str, str]:
+    """Visible text of a page, and the language that its first ``html`` tag declares or an empty string.
+
+    Comments and what the tags in ``HIDDEN`` enclose are left out.  Where their
+    end is missing, only the tag itself is.  A ``<`` that nothing closes is text.
+    """
+    html = html or ""
+    parts, declared, endless, at = [], None, set(), 0
+    while (start := html.find("<", at)) >= 0:
+        parts.append(html[at:start])
+        at = start
+        name = NAME.match(html, start + 1)
+        name = name.group().lower() if name else ""
+        if name in HIDDEN and name not in endless:
+            if end := HIDDEN[name].search(html, start + 1 + len(name)):
+                at = end.end()
+                continue
+            endless.add(name)
+        if (end := html.find(">", start)) < 0:
+            break
+        if name == "html" and declared is None:
+            found = DECLARED.search(html, start, end)
+            declared = found.group(1).lower() if found else ""
+        at = end + 1
+    parts.append(html[at:])
+    return ENTITY.sub(" ", " ".join(parts)), declared or ""
 
 
 def trigrams(text: str | None) -> Counter:
@@ -41,8 +76,9 @@ def trigrams(text: str | None) -> Counter:
 class TrigramModel:
     """Log likelihood of texts under each of ``languages``."""
 
-    def __init__(self, examples: list[tuple[str | None, str]]):
-        counts: dict[str, Counter] = {}
+    def __init__(self, examples: Iterable[tuple[str | None, str]], counts: dict[str, Counter] | None = None):
+        """Learn from (text, language) pairs, beside ``counts`` of trigrams in texts of each language."""
+        counts = dict(counts or {})
         for text, language in examples:
             counts.setdefault(language, Counter()).update(trigrams(text))
         self.languages = sorted(counts)
@@ -72,26 +108,29 @@ def even_share(counts: list[int], total: int) -> float:
     return max(counts, default=0)
 
 
-def fit(docs: DataFrame, sample: int = 2_000, longest: int = 20_000) -> TrigramModel:
-    """Train on rows of ``docs`` (doc_id, text, lang) with a language, on at most ``longest`` characters of each."""
+def fit(docs: DataFrame, sample: int = 2_000) -> TrigramModel:
+    """Train on rows of ``docs`` (doc_id, text, lang) with a language."""
     labels = docs.where("doc_id is not null and lang is not null").groupBy("doc_id").agg(F.min("lang").alias("label"))
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
     share = even_share([r.texts for r in counts.collect()], sample)  # one row per language
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     chosen = labels.join(F.broadcast(counts), "label").where(place * F.col("texts") < share).select("doc_id", "label")
-    rows = docs.select("doc_id", F.substring("text", 1, longest).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("lang")).orderBy("doc_id").collect()  # one row per id
-    return TrigramModel([(r.text, r.lang) for r in rows])
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    found = from_texts(rows, lambda texts: [[list(trigrams(t).items()) for t in texts]], "grams array<struct<gram: string, n: bigint>>")
+    grams = found.select("label", F.inline_outer("grams")).groupBy("label", "gram").agg(F.sum("n").alias("n"))
+    learned: dict[str, Counter] = {}
+    for r in grams.collect():  # the trigrams of a bounded number of texts
+        learned.setdefault(r.label, Counter()).update({r.gram: r.n} if r.gram is not None else {})
+    return TrigramModel([], learned)
 
 
 def evidence(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, html) as page_id, visible text, declared language, suffix, domain and host."""
-    html = F.coalesce("html", F.lit(""))
+    """``pages`` (page_id, url, html) as page_id, html, suffix, domain and host."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     return pages.select(
         "page_id",
-        F.regexp_replace(html, HIDDEN, " ").alias("text"),
-        F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-zA-Z]+)""", 1)).alias("declared"),
+        "html",
         F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"),
         F.regexp_extract(host, r"([^.]*\.?[^.]*)$", 1).alias("domain"),
         host.alias("host"),
@@ -100,7 +139,12 @@ def evidence(pages: DataFrame) -> DataFrame:
 
 def identify(pages: DataFrame, model: TrigramModel) -> DataFrame:
     """page_id, language, its probability, and text_language (by the text alone) for each page."""
-    found = saved(from_texts(evidence(pages), lambda texts: [[model.posterior(t) for t in texts]], "by_text array<double>"))
+
+    def read(pages: list[str | None]) -> list[list]:
+        texts, declared = zip(*map(read_markup, pages), strict=True)
+        return [[model.posterior(t) for t in texts], declared]
+
+    found = saved(from_texts(evidence(pages), read, "by_text array<double>, declared string", text="html"))
     languages = range(len(model.languages))
     if not model.languages:
         none = F.lit(None).cast("string")
