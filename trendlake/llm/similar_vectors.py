@@ -18,14 +18,15 @@ linked vector, never pairs; a pair that meets in several tables counts in the
 first of them.
 
 Equal vectors are compared once.  Vectors that are null, empty, zero, or hold
-a null or non-finite component link with nothing, and neither do those whose
-length is not the commonest.  Rows with a null id are left out; rows that
+a null or non-finite component link with nothing.  Vectors of each length have
+rotations and tables of their own.  Rows with a null id are left out; rows that
 repeat an id each get a row and count as vectors of their own.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -115,18 +116,10 @@ def compare(x: np.ndarray, ids: np.ndarray, copies: np.ndarray, keys: np.ndarray
     return list(zip(ids.tolist(), counts.tolist(), label.tolist(), strict=True))
 
 
-def similar_vectors(vectors: DataFrame) -> DataFrame:
-    """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id, embedding)."""
-    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull())
-    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
-    usable = F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
-    lengths = vectors.where(usable).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    size = lengths[0]["n"] if lengths else 0
-    usable = F.coalesce(usable & (F.size("embedding") == size), F.lit(False))
-    classes = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes = saved(classes)
+def linked_classes(classes: DataFrame) -> DataFrame:
+    """embedding, n_links and component_id of distinct vectors of one length (embedding, id, copies)."""
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + MEASURED).select("embedding").collect()
-    x = unit(pd.Series([r[0] for r in sample])) if sample else np.zeros((1, max(size, 1)))
+    x = unit(pd.Series([r[0] for r in sample]))
     middle = x.mean(axis=0)
     turns = learn_tables(x - middle, classes.count())
     tables, _, width = turns.shape
@@ -160,11 +153,23 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     found = saved(tasks.select(columns).groupBy("task").applyInPandas(run, "id bigint, links bigint, label bigint"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = classes.join(links, "id", "left").join(components(found.select(F.col("id").alias("a"), F.col("label").alias("b"))), "id", "left")
-    named = named.select(
+    return named.select(
         "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
+
+
+def similar_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, n_links, component_id and kept for each row of ``vectors`` (vec_id, embedding)."""
+    vectors = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull())
+    finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
+    usable = F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
+    classes = saved(vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    size = F.size("embedding")
+    lengths = [r[0] for r in classes.select(size).distinct().collect()]  # as many as models that made vectors
+    none = classes.select("embedding", F.col("id").alias("n_links"), F.col("id").alias("component_id")).limit(0)
+    named = reduce(DataFrame.unionByName, [linked_classes(classes.where(size == n)) for n in sorted(lengths)], none)
     component = F.coalesce("component_id", "vec_id")
     return vectors.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
