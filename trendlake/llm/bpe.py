@@ -10,8 +10,10 @@ vocabulary and concatenates their bytes in order.
 
 Each distinct piece of text is encoded once per worker process and then looked
 up.  The recursion keeps all its steps, which grow with the square of a word's
-length, so words of over ``LONGEST`` bytes (unbroken runs of letters or signs)
-are encoded by tiktoken from the same ranks, with the same result.
+length, so words of over ``LONGEST`` bytes (unbroken runs of letters or signs,
+as in scripts without spaces) are first cut wherever no token could reach over.
+Parts that are still longer, which takes runs without any meaning, are
+encoded by tiktoken from the same ranks, with the same result.
 
 Ids are held as binary columns of little-endian unsigned 32-bit integers.
 Null and empty texts have no ids; null ids decode to no bytes.
@@ -109,18 +111,40 @@ class Codec:
         ids = self.words
         if len(ids) > KEPT_WORDS:
             ids.clear()
+        new = set().union(*split) - ids.keys()
+        cut = {word: self.independent_parts(word) for word in new if len(word) > LONGEST}
         contract = []
-        for word in sorted(set().union(*split) - ids.keys()):
+        for word in sorted((new - cut.keys()).union(*cut.values()) - ids.keys()):
             if word in self.ranks:
                 ids[word] = self.ranks[word].to_bytes(4, "little")
             elif len(word) > LONGEST:
-                ids[word] = np.array(self.library.encode_ordinary(word.decode()), "<u4").tobytes()
+                cut[word] = []
             else:
                 contract.append(word)
         for start in range(0, len(contract), CONTRACTED_AT_ONCE):
             run = contract[start : start + CONTRACTED_AT_ONCE]
             ids.update(zip(run, self.contract(run), strict=True))
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        whole = {part: np.array(self.library._encode_single_piece(part), "<u4").tobytes() for part, parts in cut.items() if not parts}
+        whole |= {word: b"".join(whole.get(p) or ids[p] for p in parts) for word, parts in cut.items() if parts}
+        return [b"".join(whole.get(w) or ids[w] for w in words) for words in split]
+
+    @cached_property
+    def beginnings(self) -> set[bytes]:
+        return {token[:end] for token in self.ranks for end in range(2, len(token) + 1)}
+
+    def independent_parts(self, word: bytes) -> list[bytes]:
+        """``word`` cut at each place that no token found in it reaches over, so no merge can either."""
+        parts, start, reach = [], 0, 0
+        for at in range(len(word)):
+            if at == reach and at:
+                parts.append(word[start:at])
+                start = at
+            reach, end = max(reach, at + 1), at + 2
+            while end <= len(word) and (found := word[at:end]) in self.beginnings:
+                if found in self.ranks:
+                    reach = max(reach, end)
+                end += 1
+        return [*parts, word[start:]]
 
     def contract(self, words: list[bytes]) -> list[bytes]:
         sizes = np.array([len(w) for w in words])

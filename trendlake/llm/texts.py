@@ -111,10 +111,13 @@ class PieceCache:
     Byte-level tokenizers never join characters across a space that a
     non-space character follows, so each distinct piece is encoded once and
     looked up afterwards.  ``encode`` gives the ids (little-endian unsigned
-    32-bit integers) of a list of pieces.  At most ``limit`` pieces are kept.
+    32-bit integers) of a list of pieces.  At most ``limit`` pieces are kept,
+    and none of over ``LONGEST`` characters, which hardly come again; so what is
+    held is bounded also for scripts without spaces.
     """
 
     BREAK = re.compile(r" (?=\S)")
+    LONGEST = 100
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self.encode = encode
@@ -129,7 +132,15 @@ class PieceCache:
         first = sorted({s[0] for s in split} - self.first.keys())
         later = sorted(set().union(*(s[1:] for s in split)) - self.later.keys())
         found = self.encode(first + [" " + p for p in later])
-        self.first.update(zip(first, found))
-        self.later.update(zip(later, found[len(first) :]))
-        look = self.later.__getitem__
-        return [self.first[s[0]] + b"".join(map(look, s[1:])) for s in split]
+        new_first, new_later = dict(zip(first, found)), dict(zip(later, found[len(first) :]))
+        self._keep(self.first, new_first)
+        self._keep(self.later, new_later)
+        ids = []
+        for s in split:
+            head = self.first.get(s[0])
+            tail = [self.later.get(p) or new_later[p] for p in s[1:]]
+            ids.append((new_first[s[0]] if head is None else head) + b"".join(tail))
+        return ids
+
+    def _keep(self, kept: dict[str, bytes], new: dict[str, bytes]) -> None:
+        kept.update((p, ids) for p, ids in new.items() if len(p) <= self.LONGEST)
