@@ -28,7 +28,7 @@ from trendlake.llm.texts import from_texts, labelled_texts
 FEATURES = (
     "log_words", "word_length", "distinct_words", "repeated_next", "upper", "digits",
     "symbols", "bars", "exclamations", "stops", "lines", "repeated_lines",
-)
+)
 UPPER = bytes(range(65, 91))
 DIGITS = b"0123456789"
 SYMBOLS = b"#*$%&<>{}[]\\^~_=+@"
@@ -76,7 +76,7 @@ class AdditiveModel:
         for table, b in zip(self.tables, bins, strict=True):
             z += table[b]
         for (i, j), table in self.pairs.items():
-            z += table[coarse(bins[i]), coarse(bins[j])]
+            z += table[coarse(bins[i], self.edges[i]), coarse(bins[j], self.edges[j])]
         return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
@@ -84,8 +84,10 @@ def binned(x: np.ndarray, edges: list[np.ndarray]) -> list[np.ndarray]:
     return [np.searchsorted(e, x[:, k], side="right") for k, e in enumerate(edges)]
 
 
-def coarse(bins: np.ndarray) -> np.ndarray:
-    return bins * GRID // BINS
+def coarse(bins: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Places on the pair grid; a feature with few values keeps a place for each."""
+    used = len(edges) + 1
+    return bins if used <= GRID else bins * GRID // used
 
 
 def split(g: np.ndarray, h: np.ndarray) -> tuple[float, int]:
@@ -138,7 +140,7 @@ def train(x: np.ndarray, y: np.ndarray, rounds: int = 200, pairs: int = 6, rate:
             step = rate * shallow_tree(*sums(b, BINS))
             model.tables[k] += step
             z += step[b]
-    cells = {(i, j): coarse(bins[i]) * GRID + coarse(bins[j]) for i, j in combinations(range(len(bins)), 2)}
+    cells = {(i, j): coarse(bins[i], edges[i]) * GRID + coarse(bins[j], edges[j]) for i, j in combinations(range(len(bins)), 2)}
     grid = lambda b: [s.reshape(GRID, GRID) for s in sums(b, GRID * GRID)]
     best = sorted(cells, key=lambda ij: -pair_tree(*grid(cells[ij]))[1])[:pairs]
     model.pairs = {ij: np.zeros((GRID, GRID)) for ij in best}

@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from trendlake.llm.texts import from_texts, labelled_texts
 PUNCTUATION = string.punctuation
 LENGTHS = range(3, 9)
 CACHED_WORDS = 200_000
+LONGEST_CACHED = 50
 
 
 def words_of(text: str | None) -> set[str]:
@@ -37,10 +39,10 @@ def words_of(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
-def word_grams(word: str) -> set[str]:
+def word_grams(word: str) -> Iterator[str]:
     """Character n-grams of a word, without outer punctuation, between a start and an end mark."""
     marked = f"<{word.strip(PUNCTUATION)}>"
-    return {marked[i : i + n] for n in LENGTHS for i in range(len(marked) - n + 1)}
+    return (marked[i : i + n] for n in LENGTHS for i in range(len(marked) - n + 1))
 
 
 class NgramModel:
@@ -56,10 +58,11 @@ class NgramModel:
         for word in words_of(text):
             grams = self._words.get(word)
             if grams is None:
+                grams = {g: self.weights[g] for g in word_grams(word) if g in self.weights}
                 if len(self._words) >= CACHED_WORDS:
                     self._words.clear()
-                grams = {g: self.weights[g] for g in word_grams(word) if g in self.weights}
-                self._words[word] = grams
+                if len(word) <= LONGEST_CACHED:
+                    self._words[word] = grams
             if grams:
                 found.update(grams)
         z = self.intercept + math.fsum(found.values())
@@ -79,7 +82,7 @@ def train(texts: list[str | None], toxic: list[int], features: int = 3_000, leas
     words = [words_of(t) for t in texts]
     common = Counter(w for ws in words for w in ws)
     ids: dict[str, int] = {}
-    grams = {w: np.array([ids.setdefault(g, len(ids)) for g in sorted(word_grams(w))], dtype=np.int32) for w in sorted(common)}
+    grams = {w: np.array([ids.setdefault(g, len(ids)) for g in sorted(set(word_grams(w)))], dtype=np.int32) for w in sorted(common)}
     counts = np.zeros((2, len(ids)))
     for ws, label in zip(words, toxic, strict=True):
         counts[int(label), _union(grams, ws)] += 1
