@@ -134,3 +134,22 @@ def test_host_and_markup_decide_where_text_cannot(spark):
     assert len(got) == 43 and got[40] == "de"
     assert all(got[i] == ("de" if i < 20 else "en") for i in range(40))
     assert language.identify(table, language.TrigramModel([])).where(F.col("language").isNotNull()).count() == 0
+
+
+def test_markup_is_read_in_one_pass():
+    page = '<!DOCTYPE html><HTML class=x LANG="De-at"><style>p {}</style><p>a &amp; b<!-- <p>no -->c</p><Nav>menu</nav ><script>1 < 2</script>d < e'
+    text, declared = language.read_markup(page)
+    assert text.split() == ["a", "b", "c", "d", "<", "e"] and declared == "de"
+    assert language.read_markup(None) == ("", "") == language.read_markup("")
+    for unclosed in ("<nav ", "<nav>", "<!-- ", "<html ", "<", "&a"):
+        language.read_markup(unclosed * 300_000)
+    assert language.read_markup("<nav>a<nav>b")[0].split() == ["a", "b"]
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(i, [1.0, float(i % 2), 0.5]) for i in range(40)] + [(100, [1.0, 2.0]), (101, [2.0, 4.0]), (102, [2.0, -1.0]), (103, [5.0]), (104, [])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(got[i] == (19, i % 2) for i in range(40))
+    assert [got[i] for i in range(100, 105)] == [(1, 100), (1, 100), (0, 102), (0, 103), (0, 104)]
+    none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<double>")
+    assert similar_vectors.similar_vectors(none).first().n_links == 0 and similar_vectors.similar_vectors(none.limit(0)).count() == 0

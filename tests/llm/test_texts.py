@@ -172,3 +172,41 @@ def test_slack_search_finds_the_fullest_combination():
         chosen = packing.fullest(counts, room)
         assert sum(n * k for n, k in chosen.items()) == max(s for s in sums if s <= room)
         assert all(k <= counts[n] for n, k in chosen.items())
+
+
+def test_long_words_are_cut_where_no_token_reaches_over(vocabulary):
+    rng = random.Random(11)
+    codec = bpe.codec(vocabulary)
+    unspaced = "".join(rng.choice("漢字仮名交文日本語中華民国的一是不了人我在有他这") for _ in range(3_000))
+    thai = "".join(chr(rng.randrange(0xE01, 0xE2F)) for _ in range(2_000))
+    signs = "-=" * 300 + "¡" * 300
+    parts = codec.independent_parts(unspaced.encode())
+    assert b"".join(parts) == unspaced.encode() and max(map(len, parts)) < bpe.LONGEST
+    texts = [unspaced, thai, signs, "ab" * 1_000, unspaced + " " + thai]
+    assert codec.cache.ids(texts) == [np.array(codec.library.encode_ordinary(t), "<u4").tobytes() for t in texts]
+    assert max(map(len, codec.words)) <= bpe.LONGEST and all(len(p) <= codec.cache.LONGEST for p in codec.cache.first)
+
+
+def test_quality_learns_a_rule_over_two_yes_or_no_features():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 2, (4000, 3)).astype(float)
+    y = (x[:, 0] != x[:, 1]).astype(int)
+    assert ((quality.train(x[:3000], y[:3000]).score(x[3000:]) >= 0.5) == y[3000:]).mean() > 0.99
+
+
+def test_letters_alone_can_be_secrets_and_words_are_not(spark):
+    # Credentials here are made up for the test.
+    rng = random.Random(12)
+    keys = ["".join(rng.choices(secrets.LETTERS, k=40)) for _ in range(30)]
+    words = ["".join(rng.choices(["verant", "wortung", "gesell", "schaft", "donau", "dampf", "schiff", "fahrt", "rechts"], k=5)) for _ in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(keys)), (2, " ".join(words))], "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in secrets.find_secrets(docs).collect()}
+    assert found[1] >= 25 and found[2] <= 6
+
+
+def test_a_text_full_of_keys_is_redacted(spark):
+    # Credentials here are made up for the test.
+    rng = random.Random(13)
+    text = " and ".join("".join(rng.choices(secrets.HEX_DIGITS, k=32)) for _ in range(10_000))
+    redacted = secrets.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert redacted == " and ".join([secrets.REDACTED] * 10_000)
