@@ -39,9 +39,14 @@ def keep_regular(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each document; rows without an id go."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near-duplicates.
+
+    Documents are told apart by their place in the stored table, which each
+    scan numbers alike, so rows without an id or with equal ids are documents too.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    return numbered.join(rows.where("kept").select(F.col("doc_id").alias("_row")), "_row").select(docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
