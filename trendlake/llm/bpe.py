@@ -42,8 +42,8 @@ LONGEST = 256
 TEXT_BYTES = 1_000_000  # texts encoded at a time; with the limits below this bounds a worker's memory
 CONTRACTED_AT_ONCE = 10_000
 DECODED_AT_ONCE = 200_000
-KEPT_WORDS = 150_000
-KEPT_PIECES = 150_000
+KEPT_WORDS = 400_000
+KEPT_PIECES = 300_000
 
 ENCODE_SQL = """
 WITH RECURSIVE state(step, word, pos, token, stop) AS (

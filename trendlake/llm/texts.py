@@ -132,15 +132,12 @@ class PieceCache:
         first = sorted({s[0] for s in split} - self.first.keys())
         later = sorted(set().union(*(s[1:] for s in split)) - self.later.keys())
         found = self.encode(first + [" " + p for p in later])
-        new_first, new_later = dict(zip(first, found)), dict(zip(later, found[len(first) :]))
-        self._keep(self.first, new_first)
-        self._keep(self.later, new_later)
-        ids = []
-        for s in split:
-            head = self.first.get(s[0])
-            tail = [self.later.get(p) or new_later[p] for p in s[1:]]
-            ids.append((new_first[s[0]] if head is None else head) + b"".join(tail))
+        self.first.update(zip(first, found))
+        self.later.update(zip(later, found[len(first) :]))
+        look = self.later.__getitem__
+        ids = [self.first[s[0]] + b"".join(map(look, s[1:])) for s in split]
+        for kept, new in ((self.first, first), (self.later, later)):
+            for piece in new:
+                if len(piece) > self.LONGEST:
+                    del kept[piece]
         return ids
-
-    def _keep(self, kept: dict[str, bytes], new: dict[str, bytes]) -> None:
-        kept.update((p, ids) for p, ids in new.items() if len(p) <= self.LONGEST)
