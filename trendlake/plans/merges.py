@@ -55,6 +55,13 @@ def with_trending_month(df: DataFrame) -> DataFrame:
     return df.withColumn("trending_month", F.coalesce(month, F.lit(0)))
 
 
+def held_partitions(incoming: DataFrame) -> Column:
+    """Condition that picks the stored partitions which ``incoming`` rows belong to."""
+    # One row per region and trending month of the load: a short list.
+    touched = incoming.groupBy("region").agg(F.collect_set("trending_month").alias("months")).collect()
+    return reduce(or_, (F.col("region").eqNullSafe(r.region) & F.col("trending_month").isin(r.months) for r in touched), F.lit(False))
+
+
 def apply_load(spark: SparkSession, table: str, path: str, load: DataFrame, key: list[str] = STATISTICS_KEY) -> None:
     """Merge one load into the current table ``table``, whose files lie below ``path``.
 
@@ -65,10 +72,7 @@ def apply_load(spark: SparkSession, table: str, path: str, load: DataFrame, key:
     """
     incoming = with_trending_month(load)
     create_table(spark, table, incoming.schema, CURRENT_PARTITIONS, path)
-    # One row per region and trending month of the load: a short list.
-    touched = incoming.groupBy("region").agg(F.collect_set("trending_month").alias("months")).collect()
-    held = reduce(or_, (F.col("region").eqNullSafe(r.region) & F.col("trending_month").isin(r.months) for r in touched), F.lit(False))
-    current = spark.table(table).where(held).select(*incoming.columns)
+    current = spark.table(table).where(held_partitions(incoming)).select(*incoming.columns)
     replace_partitions(spark, table, merge_latest(current, incoming, key), CURRENT_PARTITIONS, path)
 
 

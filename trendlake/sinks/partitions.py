@@ -60,11 +60,10 @@ def drop_partitions(spark: SparkSession, table: str, names: Iterable[str]) -> No
         spark.catalog.refreshTable(table)
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str) -> set[str]:
-    """Make ``rows`` the content of the partitions of ``table`` that they belong to; returns those partitions' names.
+def write_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str) -> dict[str, str]:
+    """Write ``rows`` to a new folder below ``path``; the folder of each partition that they make up, by its name.
 
-    ``rows`` may be computed from the partitions they replace.  The table's
-    files lie in folders below ``path``.
+    The catalog keeps pointing to the partitions' folders of before.
     """
     folder = f"{path}/{uuid.uuid4().hex}"
     columns = [f.name for f in spark.table(table).schema]
@@ -73,8 +72,18 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: l
     below = F.regexp_extract("_metadata.file_path", folder.rsplit("/", 1)[1] + "/(.*)/[^/]*$", 1)
     # One name per partition, as many as the catalog itself holds.
     names = {r[0] for r in written.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).distinct().collect()}
-    point_partitions(spark, table, {name: f"{folder}/{name}" for name in names})
-    return names
+    return {name: f"{folder}/{name}" for name in names}
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str) -> set[str]:
+    """Make ``rows`` the content of the partitions of ``table`` that they belong to; returns those partitions' names.
+
+    ``rows`` may be computed from the partitions they replace.  The table's
+    files lie in folders below ``path``.
+    """
+    places = write_partitions(spark, table, rows, keys, path)
+    point_partitions(spark, table, places)
+    return set(places)
 
 
 def unused_folders(spark: SparkSession, table: str, path: str) -> DataFrame:
