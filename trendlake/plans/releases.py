@@ -4,8 +4,9 @@ A release is a catalog table of its own whose partitions point to folders that
 never change.  It shares the folders of all partitions that its load left alone
 with the release before, so keeping every release costs only what changed.
 Readers use a view.  Publishing writes the folders, then the release's table,
-then its entry in the list of releases, and turns the view last, so a stop at any
-moment leaves readers with the previous release.
+turns the view to it, and enters it in the list of finished releases last.  A
+stop at any moment leaves readers with a whole release, and the next run makes
+the one that isn't in the list again.
 """
 
 from __future__ import annotations
@@ -89,9 +90,9 @@ def publish_release(spark: SparkSession, lake: Lake, release: str, load: DataFra
     create_table(spark, table, merged.schema, CURRENT_PARTITIONS, path)
     places |= write_partitions(spark, table, merged, CURRENT_PARTITIONS, path)
     point_partitions(spark, table, places)
+    _turn_view(spark, lake, release)
     entries = spark.createDataFrame([(*place, release) for place in places.items()], _LIST_SCHEMA)
     replace_partitions(spark, listed, entries, ["release"], f"{lake.cleansed}/{VIEW}_releases")
-    _turn_view(spark, lake, release)
 
 
 def release_summary(spark: SparkSession, lake: Lake, release: str) -> DataFrame:

@@ -12,6 +12,8 @@ job replaces exactly the partitions it writes and leaves others alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ov
     _writer(balanced, mode, keys).save(path)
 
 
+def empty_values(df: DataFrame, path: str, key: str, values: Iterable[str]) -> None:
+    """Empty the partitions of ``values`` that have no rows in ``df``, which a partition overwrite leaves as they were."""
+    found = {r[0] for r in df.select(key).where(F.col(key).isin(list(values))).distinct().collect()}
+    for value in sorted(set(values) - found):
+        df.drop(key).limit(0).write.mode("overwrite").parquet(f"{path}/{key}={value}")
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -53,16 +62,21 @@ def write_table(
     table: str,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
+    whole: Iterable[str] = (),
 ) -> str:
     """Write ``df`` to ``path`` and register it as ``database.table``.
 
     The table is external (its files stay at ``path``).  Partitioned tables
-    get their partition list refreshed from storage after the write.
+    get their partition list refreshed from storage after the write.  ``whole``
+    names values of a single partition key that ``df`` covers wholly: those
+    without rows in it are emptied.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     data = df.hint("rebalance", *partition_by) if partition_by else df
     _writer(data, mode, partition_by).save(path)
+    if whole:
+        empty_values(df, path, partition_by[0], whole)
     exists = spark.catalog.tableExists(f"{database}.{table}")
     if not exists:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
