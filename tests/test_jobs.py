@@ -4,6 +4,7 @@ import glob
 import math
 import os
 from collections import defaultdict
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -181,6 +182,31 @@ def test_upsert_keeps_the_newest_row_per_key(spark, data_dir, which):
     assert joined.where(F.col("landed_at") != F.col("t")).count() == 0
 
 
+def test_a_load_shuffles_only_what_it_brings(spark, monkeypatch):
+    """Stored rows that a load leaves alone are copied by the tasks that read them. The rows are made up for the test."""
+    from trendlake.lake import Lake
+    from trendlake.schemas import VIDEO_STATS_SCHEMA
+    from trendlake.sinks import writers
+
+    def load(*rows):
+        named = [{"region": "ca", "video_id": v, "trending_date": d, "views": n, "landed_at": datetime(2020, 1, t)} for v, d, n, t in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in VIDEO_STATS_SCHEMA.names) for r in named], VIDEO_STATS_SCHEMA)
+
+    plans, write = [], writers._writer
+    monkeypatch.setattr(writers, "_writer", lambda df, *a: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *a))
+    lake = Lake.for_run(spark, "merge")
+    lake.ensure_databases(spark)
+    table, path = f"`{lake.cleansed_db}`.`t`", f"{lake.cleansed}/t"
+    merges.apply_load(spark, table, path, load(("a", "20.01.01", 1, 1), ("b", None, 1, 1), ("b", None, 3, 1), ("b", None, None, 1), ("c", "20.01.01", 5, 3)))
+    second = load(("b", None, 2, 2), ("c", "20.01.01", 9, 2), ("d", "20.01.01", 1, 2), ("d", "20.01.01", 1, 2))
+    for _ in range(2):
+        merges.apply_load(spark, table, path, second)
+        assert sorted((r.video_id, r.trending_date, r.views) for r in spark.table(table).collect()) == [
+            ("a", "20.01.01", 1), ("b", None, 2), ("c", "20.01.01", 5), ("d", "20.01.01", 1),
+        ]
+        assert plans[-1].startswith("Union") and plans[-1].count("RebalancePartitions") == 1
+
+
 def test_notifications_count_every_record_once(spark, small):
     routed = notifications.route_object_notifications(spark, small)
     assert routed.select("message_id", "record_index").distinct().count() == routed.count()

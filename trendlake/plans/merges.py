@@ -8,8 +8,9 @@ catalog.  Applying a load twice leaves the same state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,31 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str] = STATI
     )
 
 
+def merge_repeated(
+    current: DataFrame, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], key: list[str] = STATISTICS_KEY
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a load leaves alone, and the rows that it adds or changes.
+
+    ``merge`` makes one row of all rows of a key.  It gets only the keys with
+    several rows.  These are found by a shuffle of the keys alone, and their list
+    is stored, so that Spark knows its size: whole rows are shuffled only
+    where the list is too long to be sent to every task.  ``current`` holds each
+    key once.
+    """
+    spark = current.sparkSession
+    path = f"{new_run_folder(spark, 'merges')}/repeated_keys"
+    keys = current.select(*key).unionByName(incoming.select(*key))
+    repeated = keys.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(*key)
+    repeated.write.parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+
+    def rows(df: DataFrame, how: str) -> DataFrame:
+        return df.join(repeated, reduce(and_, (df[k].eqNullSafe(repeated[k]) for k in key)), how)
+
+    merged = merge(rows(current, "left_semi"), rows(incoming, "left_semi"))
+    return rows(current, "left_anti"), rows(incoming, "left_anti").unionByName(merged)
+
+
 # The current statistics table is partitioned by region and trending month
 # (yyyyMM as a number, 0 for dates that do not parse).  The month is a
 # function of the key, so a key always lives in one partition.
@@ -73,14 +99,19 @@ def apply_load(spark: SparkSession, table: str, path: str, load: DataFrame, key:
     incoming = with_trending_month(load)
     create_table(spark, table, incoming.schema, CURRENT_PARTITIONS, path)
     current = spark.table(table).where(held_partitions(incoming)).select(*incoming.columns)
-    replace_partitions(spark, table, merge_latest(current, incoming, key), CURRENT_PARTITIONS, path)
+    kept, changed = merge_repeated(current, incoming, lambda old, new: merge_latest(old, new, key), key)
+    replace_partitions(spark, table, changed, CURRENT_PARTITIONS, path, kept)
 
 
 def by_landing_month(spark: SparkSession, stats: DataFrame) -> tuple[DataFrame, list[int]]:
-    """``stats`` written once by landing month (yyyyMM), so a load reads its own rows only; and the months in order."""
+    """``stats`` written once by landing month (yyyyMM), so a load reads its own rows only; and the months in order.
+
+    Each task writes the rows that it reads, without a shuffle: rows are stored
+    about as they landed, so a task holds few months.
+    """
     path = f"{new_run_folder(spark, 'loads')}/by_month"
     month = F.date_format(utc_date("landed_at"), "yyyyMM").cast("int")
-    write_partitioned(stats.withColumn("landing_month", month), path, ["landing_month"], mode="overwrite")
+    stats.withColumn("landing_month", month).write.partitionBy("landing_month").parquet(path)
     schema = T.StructType([*stats.schema, T.StructField("landing_month", T.IntegerType())])
     loads = spark.read.schema(schema).parquet(path)
     return loads, sorted(r[0] for r in loads.select("landing_month").distinct().collect())

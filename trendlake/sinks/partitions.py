@@ -60,14 +60,18 @@ def drop_partitions(spark: SparkSession, table: str, names: Iterable[str]) -> No
         spark.catalog.refreshTable(table)
 
 
-def write_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str) -> dict[str, str]:
+def write_partitions(
+    spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str, kept: DataFrame | None = None
+) -> dict[str, str]:
     """Write ``rows`` to a new folder below ``path``; the folder of each partition that they make up, by its name.
 
-    The catalog keeps pointing to the partitions' folders of before.
+    ``kept`` holds rows of the table that stay in these partitions; they are
+    copied without a shuffle.  The catalog keeps pointing to the partitions'
+    folders of before.
     """
     folder = f"{path}/{uuid.uuid4().hex}"
     columns = [f.name for f in spark.table(table).schema]
-    write_partitioned(rows.select(columns), folder, keys, mode="append")
+    write_partitioned(rows.select(columns), folder, keys, mode="append", kept=kept)
     written = spark.read.schema(rows.select(columns).schema).parquet(folder)
     below = F.regexp_extract("_metadata.file_path", folder.rsplit("/", 1)[1] + "/(.*)/[^/]*$", 1)
     # One name per partition, as many as the catalog itself holds.
@@ -75,13 +79,15 @@ def write_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: lis
     return {name: f"{folder}/{name}" for name in names}
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str) -> set[str]:
+def replace_partitions(
+    spark: SparkSession, table: str, rows: DataFrame, keys: list[str], path: str, kept: DataFrame | None = None
+) -> set[str]:
     """Make ``rows`` the content of the partitions of ``table`` that they belong to; returns those partitions' names.
 
-    ``rows`` may be computed from the partitions they replace.  The table's
-    files lie in folders below ``path``.
+    ``rows`` may be computed from the partitions they replace.  ``kept`` is as
+    in :func:`write_partitions`.  The table's files lie in folders below ``path``.
     """
-    places = write_partitions(spark, table, rows, keys, path)
+    places = write_partitions(spark, table, rows, keys, path, kept)
     point_partitions(spark, table, places)
     return set(places)
 
