@@ -131,3 +131,22 @@ def test_readers_keep_a_whole_release_and_can_return(spark, monkeypatch):
     assert seen() == old
     with pytest.raises(ValueError, match="no finished release"):
         releases.switch_release(spark, lake, "2020-03")
+
+
+def test_a_release_shuffles_only_what_its_load_brings(spark, monkeypatch):
+    lake = Lake.for_run(spark, "releases")
+    lake.ensure_databases(spark)
+    plans, write = [], releases.write_partitions
+
+    def written(spark, table, rows, keys, path, kept):
+        plans.append(kept._jdf.queryExecution().optimizedPlan().toString())
+        return write(spark, table, rows, keys, path, kept)
+
+    monkeypatch.setattr(releases, "write_partitions", written)
+    releases.publish_release(spark, lake, "2020-01", loads(spark, ("a", 1, 1), ("b", 1, 1)))
+    releases.publish_release(spark, lake, "2020-02", loads(spark, ("b", 2, 2), ("b", 2, 2), ("c", 2, 2)))
+    assert not any(step in plans[-1] for step in ("Aggregate", "RebalancePartitions"))
+    rows = spark.table(releases.release_table(lake, "2020-02")).collect()
+    assert sorted((r.video_id, r.views, r.first_release, r.last_release) for r in rows) == [
+        ("a", 1, "2020-01", "2020-01"), ("b", 2, "2020-01", "2020-02"), ("c", 2, "2020-02", "2020-02"),
+    ]

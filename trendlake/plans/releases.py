@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.lake import Lake
-from trendlake.plans.merges import CURRENT_PARTITIONS, STATISTICS_KEY, by_landing_month, held_partitions, newest_first, with_trending_month
+from trendlake.plans.merges import CURRENT_PARTITIONS, STATISTICS_KEY, by_landing_month, held_partitions, merge_repeated, newest_first, with_trending_month
 from trendlake.sinks.partitions import create_table, point_partitions, replace_partitions, write_partitions
 from trendlake.sources import tables
 
@@ -57,10 +57,10 @@ def _turn_view(spark: SparkSession, lake: Lake, release: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{lake.cleansed_db}`.`{VIEW}` AS SELECT * FROM {release_table(lake, release)}")
 
 
-def merge_release(stored: DataFrame, load: DataFrame, release: str) -> DataFrame:
+def merge_release(stored: DataFrame, load: DataFrame) -> DataFrame:
     """One row per key, the newest, with the releases that first and last brought rows of the key."""
     columns = [c for c in load.columns if c not in ("first_release", "last_release")]
-    both = stored.unionByName(load.withColumns({"first_release": F.lit(release), "last_release": F.lit(release)}))
+    both = stored.unionByName(load)
     newest = F.max_by(F.struct(*columns), newest_first()).alias("row")
     merged = both.groupBy(*STATISTICS_KEY).agg(newest, F.min("first_release").alias("first_release"), F.max("last_release").alias("last_release"))
     return merged.select("row.*", "first_release", "last_release")
@@ -78,17 +78,17 @@ def publish_release(spark: SparkSession, lake: Lake, release: str, load: DataFra
         return
     if finished and release < finished[-1]:
         raise ValueError(f"release {release!r} would come before {finished[-1]!r}")
-    incoming = with_trending_month(load)
+    incoming = with_trending_month(load).withColumns({"first_release": F.lit(release), "last_release": F.lit(release)})
     table, path, listed = release_table(lake, release), f"{lake.cleansed}/{VIEW}", _release_list(spark, lake)
-    stored = incoming.limit(0).withColumns({"first_release": F.lit(""), "last_release": F.lit("")})
+    stored = incoming.limit(0)
     places = {}
     if finished:
         stored = spark.table(release_table(lake, finished[-1])).where(held_partitions(incoming)).select(*stored.columns)
         # One row per partition, as many as the catalog itself holds.
         places = {r.partition: r.folder for r in spark.table(listed).where(F.col("release") == finished[-1]).collect()}
-    merged = merge_release(stored, incoming, release)
-    create_table(spark, table, merged.schema, CURRENT_PARTITIONS, path)
-    places |= write_partitions(spark, table, merged, CURRENT_PARTITIONS, path)
+    kept, changed = merge_repeated(stored, incoming, merge_release)
+    create_table(spark, table, incoming.schema, CURRENT_PARTITIONS, path)
+    places |= write_partitions(spark, table, changed, CURRENT_PARTITIONS, path, kept)
     point_partitions(spark, table, places)
     _turn_view(spark, lake, release)
     entries = spark.createDataFrame([(*place, release) for place in places.items()], _LIST_SCHEMA)
