@@ -310,6 +310,19 @@ def test_tag_pairs_exact_when_videos_count_as_large(spark, data_dir, large_tag_s
     assert compare.diff(got, want) is None, compare.diff(got, want)
 
 
+def test_tag_pairs_are_counted_once_with_null_and_repeated_rows(spark):
+    from trendlake.operators.tags import tag_pairs
+
+    rows = [("v1", "a|b"), ("v2", "b|a|c"), ("v3", '"A"|b'), ("v3", '"A"|b'), (None, "a|b"), ("v4", None), ("v5", "[none]"), ("v6", "a||b")]
+    rows += [(f"large{i}", "a|b|c|d") for i in range(2)] + [("large2", "c|d"), ("large2", "a|e")]
+    df = spark.createDataFrame([("ca", *r) for r in rows], "region string, video_id string, tags string")
+    pairs = tag_pairs(df, 2, large_tag_set=3)
+    want = {("a", "b"): 6, ("a", "c"): 4, ("b", "c"): 3, ("a", "d"): 3, ("b", "d"): 2, ("c", "d"): 3}
+    assert sorted(pairs.collect()) == sorted((*pair, n) for pair, n in want.items())
+    # The pairs of ordinary videos are stored: what is left to do doesn't make them again.
+    assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_landed_documents_read_back_as_landed(spark, small):
     from trendlake.lake import Lake
     from trendlake.sources.documents import read_landed_documents

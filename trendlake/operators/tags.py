Count the pairs of tag_cooccurrence_pairs once

Symptom: tag_cooccurrence_pairs shuffled 237 MB (325 MB read) for 402,630 input rows (0.04 GB) once a few videos had very large tag sets.
Evidence: the event log showed the pairs of ordinary videos made and shuffled twice, and the kept tags shuffled by tag three times, because several joins each computed them again.
Fix: the kept tags, the few large videos and the pairs that can still reach the minimum are written once, so Spark knows their size when it plans the joins; a small aggregate of the counts replaces the outer and anti joins over all pairs.
Effect: at 1 GB of input CPU 934 -> 568 s, shuffle 2.37 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.32 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 590 -> 201 MB; at 6 GB of input CPU 4760 -> 2817 s, shuffle 15.66 -> 8.60 GB, spill 6.18 -> 3.73 GB, read 0.69 -> 2.08 GB, longest task 73 -> 77 s, peak JVM execution memory of a task 1166 -> 1007 MB; with hot keys, at 1 GB of input CPU 1554 -> 904 s, shuffle 3.92 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.59 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 439 -> 268 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.tags import video_tags
-from trendlake.lake import work_root
+from trendlake.lake import new_run_folder, work_root
 
 TOP_SALT = 64
 
@@ -137,54 +137,57 @@ def tag_pairs(
 
     The counts are exact whatever the split.
     """
-    # The distinct (video, tag) rows feed the tag counts, the sizes and the
-    # pairs: save them once (a reliable checkpoint in the shared folder)
-    # instead of exploding the statistics several times.
-    work_root(df.sparkSession)
-    vt = _video_tag_sets(df).checkpoint()
+    spark = df.sparkSession
+    run = new_run_folder(spark, "tag_pairs")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` written once, so that later steps don't compute them again and Spark knows their size when it plans joins."""
+        rows.write.parquet(f"{run}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{run}/{name}")
+
+    vt = _video_tag_sets(df)
     frequent = vt.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
-    kept = vt.join(frequent, "tag", "left_semi")
+    kept = stored(vt.join(frequent, "tag", "left_semi"), "kept")
     sizes = kept.groupBy("video_id").agg(F.count(F.lit(1)).alias("k"))
-    ordinary_ids = sizes.where(F.col("k") <= large_tag_set).select("video_id")
+    large_ids = stored(sizes.where(F.col("k") > large_tag_set).select("video_id"), "large_ids")
     per_video = (
-        kept.join(ordinary_ids, "video_id", "left_semi")
+        kept.join(large_ids, "video_id", "left_anti")
         .groupBy("video_id")
         .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     )
     seen = _pairs_in(per_video).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_ordinary"))
-    large_ids = sizes.where(F.col("k") > large_tag_set).select("video_id")
-    # Whether any video has a large tag set: one small count.
-    if large_ids.limit(1).count() == 0:
+    large_videos = large_ids.count()
+    if large_videos == 0:
         return seen.where(F.col("n_ordinary") >= min_videos).select("tag_a", "tag_b", F.col("n_ordinary").alias("videos"))
-    large = kept.join(large_ids, "video_id", "left_semi")
+    # A pair that lacks more videos than there are large ones cannot be in the result.
+    seen = stored(seen.where(F.col("n_ordinary") >= min_videos - large_videos), "seen")
+    large = stored(kept.join(large_ids, "video_id", "left_semi"), "large")
+    holders = large.groupBy("tag").agg(F.count(F.lit(1)).alias("holders"))
     # Large videos' share of pairs seen in ordinary videos.  A tag that many
     # large videos hold is dealt by video into slices of about SLICE_VIDEOS.
-    slices = large.groupBy(F.col("tag").alias("tag_a")).agg(F.ceil(F.count(F.lit(1)) / slice_videos).cast("int").alias("slices"))
+    slices = holders.select(F.col("tag").alias("tag_a"), "holders", F.ceil(F.col("holders") / slice_videos).cast("int").alias("slices"))
     first = large.select("video_id", F.col("tag").alias("tag_a")).join(slices, "tag_a")
     first = first.select("video_id", "tag_a", F.pmod(F.xxhash64("video_id"), F.col("slices")).cast("int").alias("slice"))
     second = large.select("video_id", F.col("tag").alias("tag_b"))
     checked = (
         seen.join(slices, "tag_a")
-        .select("tag_a", "tag_b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        .where(F.col("n_ordinary") + F.col("holders") >= min_videos)
+        .select("tag_a", "tag_b", "n_ordinary", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
         .join(first, ["tag_a", "slice"])
         .join(second, ["video_id", "tag_b"], "left_semi")
-        .groupBy("tag_a", "tag_b")
+        .groupBy("tag_a", "tag_b", "n_ordinary")
         .agg(F.count(F.lit(1)).alias("n_large"))
     )
     # Pairs only large videos can carry: both tags in at least min_videos of them.
-    common = large.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_videos).select("tag")
-    large_only = (
-        _block_pairs(large.join(common, "tag", "left_semi"))
-        .groupBy("tag_a", "tag_b")
-        .agg(F.count(F.lit(1)).alias("n_large_only"))
-        .join(seen.select("tag_a", "tag_b"), ["tag_a", "tag_b"], "left_anti")
-    )
-    totals = (
-        seen.join(checked, ["tag_a", "tag_b"], "left")
-        .select("tag_a", "tag_b", (F.col("n_ordinary") + F.coalesce("n_large", F.lit(0))).alias("videos"))
-        .unionByName(large_only.select("tag_a", "tag_b", F.col("n_large_only").alias("videos")))
+    common = holders.where(F.col("holders") >= min_videos).select("tag")
+    large_only = _block_pairs(large.join(common, "tag", "left_semi")).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_large"))
+    # The count over all videos is the highest: the others leave out the ordinary or the large ones.
+    counts = (
+        seen.select("tag_a", "tag_b", F.col("n_ordinary").alias("videos"))
+        .unionByName(checked.select("tag_a", "tag_b", (F.col("n_ordinary") + F.col("n_large")).alias("videos")))
+        .unionByName(large_only.select("tag_a", "tag_b", F.col("n_large").alias("videos")))
     )
-    return totals.where(F.col("videos") >= min_videos)
+    return counts.where(F.col("videos") >= min_videos).groupBy("tag_a", "tag_b").agg(F.max("videos").alias("videos"))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
