@@ -11,6 +11,7 @@ from trendlake.plans import erasure, files, releases
 from trendlake.plans.jobs import build_analytics_job
 from trendlake.plans.lake_jobs import cleanse_landed_files
 from trendlake.schemas import FILE_COLUMNS, VIDEO_STATS_SCHEMA
+from trendlake.sinks import partitions
 from trendlake.sources import tables
 from trendlake.sources.csv_records import split_records
 from trendlake.sources.file_repair import as_utf8, without_channel
@@ -150,3 +151,44 @@ def test_a_release_shuffles_only_what_its_load_brings(spark, monkeypatch):
     assert sorted((r.video_id, r.views, r.first_release, r.last_release) for r in rows) == [
         ("a", 1, "2020-01", "2020-01"), ("b", 2, "2020-01", "2020-02"), ("c", 2, "2020-02", "2020-02"),
     ]
+
+
+def test_summaries_of_releases_read_each_partition_folder_once(spark):
+    lake = Lake.for_run(spark, "releases")
+    lake.ensure_databases(spark)
+    row = lambda region, video, month, views, day: {
+        "region": region, "video_id": video, "trending_date": f"20.01.{month:02}", "views": views, "landed_at": datetime(2020, 3, day),
+    }
+    batches = {
+        "2020-01": [row("ca", "a", 1, 5, 1), row("ca", "b", 1, None, 1), row("gb", "a", 1, None, 1)],
+        "2020-02": [row("ca", "a", 2, 7, 2), row("ca", "a", 2, 7, 2), row("ca", "b", 1, 3, 2)],
+        "2020-03": [row("us", "c", 3, 1, 3), row("ca", "a", 2, 9, 3), row("ca", None, 2, 4, 3)],
+    }
+    for name, rows in batches.items():
+        load = spark.createDataFrame([tuple(r.get(c) for c in VIDEO_STATS_SCHEMA.names) for r in rows], VIDEO_STATS_SCHEMA)
+        releases.publish_release(spark, lake, name, load)
+    summary = releases.release_summary(spark, lake, *batches)
+    want = [
+        ("2020-01", "ca", 2, 2, 5, 2, 0), ("2020-01", "gb", 1, 1, None, 1, 0),
+        ("2020-02", "ca", 3, 2, 15, 1, 1), ("2020-02", "gb", 1, 1, None, 0, 0),
+        ("2020-03", "ca", 4, 2, 21, 1, 1), ("2020-03", "gb", 1, 1, None, 0, 0), ("2020-03", "us", 1, 1, 1, 1, 0),
+    ]
+    held = lambda df: sorted((r.release, r.region, r.rows, r.videos, r.total_views, r.new_rows, r.replaced_rows) for r in df.collect())
+    assert held(summary) == want
+    assert all(held(releases.release_summary(spark, lake, name)) == [r for r in want if r[0] == name] for name in batches)
+    # One scan per release, of the partitions that it wrote, and one for the videos.
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 4 and plan.count("PartitionFilters: [concat_ws") == 3
+
+
+def test_partition_names_come_from_the_file_list(spark):
+    lake = Lake.for_run(spark, "names")
+    lake.ensure_databases(spark)
+    table, path = f"`{lake.cleansed_db}`.`names`", f"{lake.cleansed}/names"
+    rows = spark.createDataFrame([(1, "a b"), (2, "a+b/c%d"), (3, "é:x=1"), (4, None), (5, "a%2Fb"), (5, "a%2Fb")], "x int, name string")
+    partitions.create_table(spark, table, rows.schema, ["name"], path)
+    assert partitions.replace_partitions(spark, table, rows, ["name"], path) == partitions.partition_names(spark, table)
+    assert sorted(map(repr, spark.table(table).collect())) == sorted(map(repr, rows.collect()))
+    for name in partitions.partition_names(spark, table):
+        assert spark.table(table).where(partitions.in_partitions(["name"], [name])).select("name").distinct().count() == 1
+    assert partitions.replace_partitions(spark, table, rows.limit(0), ["name"], path) == set()

@@ -14,12 +14,12 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.lake import Lake
 from trendlake.plans.merges import CURRENT_PARTITIONS, STATISTICS_KEY, by_landing_month, held_partitions, merge_repeated, newest_first, with_trending_month
-from trendlake.sinks.partitions import create_table, point_partitions, replace_partitions, write_partitions
+from trendlake.sinks.partitions import create_table, in_partitions, point_partitions, replace_partitions, write_partitions
 from trendlake.sources import tables
 
 VIEW = "statistics"
@@ -95,16 +95,47 @@ def publish_release(spark: SparkSession, lake: Lake, release: str, load: DataFra
     replace_partitions(spark, listed, entries, ["release"], f"{lake.cleansed}/{VIEW}_releases")
 
 
-def release_summary(spark: SparkSession, lake: Lake, release: str) -> DataFrame:
-    """Rows, videos and views of each region in a release, and the keys that it added and replaced."""
-    brought = F.col("last_release") == release
-    added = F.col("first_release") == release
-    return spark.table(release_table(lake, release)).groupBy(F.lit(release).alias("release"), "region").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("video_id").alias("videos"),
-        F.sum("views").alias("total_views"),
-        F.count_if(added).alias("new_rows"),
-        F.count_if(brought & ~added).alias("replaced_rows"),
+def release_summary(spark: SparkSession, lake: Lake, *names: str) -> DataFrame:
+    """Rows, videos and views of each region in finished releases, and the keys that each added and replaced.
+
+    Releases share the folders of the partitions that a load left alone.  Each
+    folder is read for the first of the releases that has it, and its totals
+    count in all of them until another folder takes its place.  Videos can lie in
+    several partitions, but a release keeps all keys of those before it: the
+    last one tells since when it has each video.
+    """
+    names = sorted(names)
+    listed = spark.table(_release_list(spark, lake)).where(F.col("release").isin(names))
+    # One row per folder: its partition and the first release that has it.
+    folders = listed.groupBy("partition", "folder").agg(F.min("release").alias("since")).collect()
+    totals = []
+    for name in names:
+        own = in_partitions(CURRENT_PARTITIONS, [f.partition for f in folders if f.since == name])
+        brought, added = F.col("last_release") == name, F.col("first_release") == name
+        totals.append(spark.table(release_table(lake, name)).where(own).groupBy(*CURRENT_PARTITIONS).agg(
+            F.lit(name).alias("since"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("views").alias("total_views"),
+            F.count_if(added).alias("new_rows"),
+            F.count_if(brought & ~added).alias("replaced_rows"),
+        ))
+    replaced = F.lead("since").over(Window.partitionBy(*CURRENT_PARTITIONS).orderBy("since"))
+    parts = reduce(DataFrame.unionByName, totals).withColumns({"until": replaced, "videos": F.lit(0)})
+    seen = spark.table(release_table(lake, names[-1])).where(F.col("video_id").isNotNull())
+    videos = seen.groupBy("region", "video_id").agg(F.min("first_release").alias("since")).groupBy("region", "since").agg(F.count(F.lit(1)).alias("videos"))
+    held = lambda name: (name >= F.col("since")) & (F.col("until").isNull() | (name < F.col("until")))
+    own = F.col("release") == F.col("since")
+    return (
+        parts.unionByName(videos, allowMissingColumns=True)
+        .withColumn("release", F.explode(F.filter(F.array(*map(F.lit, names)), held)))
+        .groupBy("release", "region")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("videos").alias("videos"),
+            F.sum("total_views").alias("total_views"),
+            F.sum(F.when(own, F.col("new_rows")).otherwise(0)).alias("new_rows"),
+            F.sum(F.when(own, F.col("replaced_rows")).otherwise(0)).alias("replaced_rows"),
+        )
     )
 
 
@@ -117,5 +148,5 @@ def publish_statistics_releases(spark: SparkSession, folder: str) -> DataFrame:
     for month in months:
         load = loads.where(F.col("landing_month") == month).drop("landing_month")
         publish_release(spark, lake, f"{month // 100}-{month % 100:02}", load)
-    summaries = [release_summary(spark, lake, release) for release in releases(spark, lake)]
-    return reduce(DataFrame.unionByName, summaries) if summaries else spark.createDataFrame([], SUMMARY)
+    finished = releases(spark, lake)
+    return release_summary(spark, lake, *finished) if finished else spark.createDataFrame([], SUMMARY)

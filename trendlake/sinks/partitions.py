@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,12 @@ def partition_names(spark: SparkSession, table: str) -> set[str]:
     return {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
 
+def in_partitions(keys: list[str], names: Iterable[str]) -> Column:
+    """Condition that picks the rows of the named partitions; it looks at ``keys`` alone, so Spark reads no others."""
+    values = [F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit(NULL_VALUE))) for k in keys]
+    return F.concat_ws("/", *values).isin([unquote(name) for name in names])
+
+
 def point_partitions(spark: SparkSession, table: str, places: dict[str, str]) -> None:
     """Point each named partition of ``table`` to a folder."""
     listed = partition_names(spark, table)
@@ -69,13 +75,13 @@ def write_partitions(
     copied without a shuffle.  The catalog keeps pointing to the partitions'
     folders of before.
     """
-    folder = f"{path}/{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    folder = f"{path}/{run}"
     columns = [f.name for f in spark.table(table).schema]
     write_partitioned(rows.select(columns), folder, keys, mode="append", kept=kept)
-    written = spark.read.schema(rows.select(columns).schema).parquet(folder)
-    below = F.regexp_extract("_metadata.file_path", folder.rsplit("/", 1)[1] + "/(.*)/[^/]*$", 1)
-    # One name per partition, as many as the catalog itself holds.
-    names = {r[0] for r in written.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).distinct().collect()}
+    # The partitions' names stand in the files' paths, which Spark lists without reading a row.
+    files = spark.read.schema(rows.select(columns).schema).parquet(folder).inputFiles()
+    names = {unquote(file).partition(f"/{run}/")[2].rpartition("/")[0] for file in files}
     return {name: f"{folder}/{name}" for name in names}
 
 
